@@ -55,7 +55,7 @@ def cutoff_time(text: Column) -> Column:
     'MM-dd-yyyy' or 'dd-MMM-yyyy' (month abbreviation in any case). Dates mean
     midnight. NULL for blank or unparseable text."""
     t = F.trim(text)
-    dates = [F.try_to_date(t, F.lit(fmt)) for fmt in CUTOFF_DATE_FORMATS]
+    dates = [F.try_to_date(t, fmt) for fmt in CUTOFF_DATE_FORMATS]
     # try_to_date accepts a prefix-free exact match only; guard the shapes so a
     # date-time string is never read as a bare date.
     date_ts = F.when(

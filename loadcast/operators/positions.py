@@ -33,23 +33,25 @@ BUCKET_DAYS = 31
 BLOCK_ROWS = 8192
 
 
-def with_positions(
+def number_rows(
     df: DataFrame,
     keys: Sequence[str],
-    ts: str,
+    order: Sequence[Column],
+    bucket: Column,
     name: str = "position",
     count_name: str | None = None,
-    bucket_days: int = BUCKET_DAYS,
 ) -> DataFrame:
-    """Add the zero-based position of each row in its series, ordered by ``ts``.
+    """Add the zero-based position of each row within ``keys`` by ``order``.
 
-    ``ts`` must be unique within a series. With ``count_name``, also add the
-    number of rows of the series.
+    ``bucket`` must be non-decreasing along ``order`` (a coarse version of its
+    leading column); rows are numbered inside (keys, bucket) and shifted by the
+    row counts of earlier buckets. With ``count_name``, also add the number of
+    rows per key.
     """
     keys = list(keys)
-    bucketed = df.withColumn("_bucket", F.floor(epoch_day(ts) / F.lit(bucket_days)))
+    bucketed = df.withColumn("_bucket", bucket)
     local = bucketed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(ts))
+        "_rn", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
     )
     counts = local.groupBy(*keys, "_bucket").agg(F.max("_rn").alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
@@ -67,6 +69,23 @@ def with_positions(
     )
 
 
+def with_positions(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    name: str = "position",
+    count_name: str | None = None,
+    bucket_days: int = BUCKET_DAYS,
+) -> DataFrame:
+    """Add the zero-based position of each row in its series, ordered by ``ts``.
+
+    ``ts`` must be unique within a series. Buckets are spans of
+    ``bucket_days`` calendar days.
+    """
+    bucket = F.floor(epoch_day(ts) / F.lit(bucket_days))
+    return number_rows(df, keys, [F.col(ts)], bucket, name, count_name)
+
+
 def over_row_blocks(
     positioned: DataFrame,
     keys: Sequence[str],
