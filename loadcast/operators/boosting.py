@@ -1,0 +1,564 @@
+"""Gradient-boosted regression trees, one model per series.
+
+Training is a grouped map: rows are shuffled by the model key (series, or
+series and fold) and every group fits its own ensemble in one task, so
+thousands of series train in parallel across the cluster. A curated series has
+at most one row per time slot, so a group is bounded by its time span and
+resolution (an hourly series over eight years is about 70,000 rows), however
+large the whole table grows.
+
+The learner minimises squared error. Each round fits one tree of limited depth
+to the residuals on histogram bins of the training values (every distinct
+value is its own bin up to ``max_bins``), with L2-regularised leaves scaled by
+the learning rate. A missing feature value gets a learned direction at every
+split, so rows with missing lags train and predict without being dropped or
+imputed. With a validation role and ``patience``, training stops once that
+many rounds bring no lower validation RMSE, and the model keeps the trees up
+to the best round.
+
+The fitted model is a table, one row per tree node (``kind = 'node'``), plus a
+learning curve (``kind = 'curve'``, per round RMSE on training and validation
+rows). Tree 0 holds the base score. Being an ordinary DataFrame, the model is
+saved and loaded as Parquet, importances are aggregations over its split
+nodes, and prediction is a co-grouped map of rows and nodes per key.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from loadcast.session import cut_lineage
+
+MODEL_FIELDS = [
+    T.StructField("kind", T.StringType()),
+    T.StructField("tree", T.IntegerType()),
+    T.StructField("node", T.IntegerType()),
+    T.StructField("is_leaf", T.BooleanType()),
+    T.StructField("feature", T.StringType()),
+    T.StructField("threshold", T.DoubleType()),
+    T.StructField("missing_left", T.BooleanType()),
+    T.StructField("gain", T.DoubleType()),
+    T.StructField("cover", T.DoubleType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("train_rmse", T.DoubleType()),
+    T.StructField("valid_rmse", T.DoubleType()),
+]
+MODEL_COLUMNS = [f.name for f in MODEL_FIELDS]
+
+# The grouped-map functions below run in executor Python workers. Shipping this
+# module by value with each task means executors need numpy and pandas but
+# not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class BoostParams:
+    """Settings of one ensemble.
+
+    ``patience``: stop after this many rounds without a lower validation RMSE
+    and keep the best round (None trains all ``rounds``). ``base_score``: the
+    starting prediction; None uses the mean training label.
+    """
+
+    rounds: int = 1000
+    max_depth: int = 3
+    learning_rate: float = 0.01
+    patience: int | None = 50
+    reg_lambda: float = 1.0
+    min_child_rows: int = 1
+    max_bins: int = 256
+    base_score: float | None = None
+
+
+# --------------------------------------------------------------------------
+# Learner on one group (numpy)
+# --------------------------------------------------------------------------
+
+
+def _cuts(values: np.ndarray, max_bins: int) -> np.ndarray:
+    """Candidate thresholds ``x <= c`` for one feature: distinct training
+    values below the maximum, thinned to quantiles when there are too many."""
+    v = values[~np.isnan(values)]
+    if v.size == 0:
+        return np.empty(0)
+    distinct = np.unique(v)
+    cand = distinct[:-1]
+    if cand.size > max_bins:
+        q = np.quantile(v, np.linspace(0.0, 1.0, max_bins + 1)[1:-1], method="lower")
+        cand = np.unique(q[q < distinct[-1]])
+    return cand
+
+
+def _bin(x: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
+    """Feature-major bin numbers, shape (features, rows): 0 for missing, else
+    1 + number of cuts strictly below x, so ``x <= cuts[j]`` exactly when
+    ``bin <= j + 1``."""
+    out = np.zeros((x.shape[1], x.shape[0]), dtype=np.int64)
+    for f, c in enumerate(cuts):
+        col = x[:, f]
+        ok = ~np.isnan(col)
+        out[f, ok] = np.searchsorted(c, col[ok], side="left") + 1
+    return out
+
+
+def _route(bins_t: np.ndarray, tree: dict, depth: int) -> np.ndarray:
+    """Leaf index reached by binned rows in one tree."""
+    n = bins_t.shape[1]
+    rows = np.arange(n)
+    node = np.zeros(n, dtype=np.int64)
+    for _ in range(depth):
+        split = ~tree["leaf"][node]
+        if not split.any():
+            break
+        b = bins_t[np.maximum(tree["feat"][node], 0), rows]
+        left = np.where(b == 0, tree["mleft"][node], b <= tree["cut"][node] + 1)
+        node = np.where(split, 2 * node + 1 + (~left), node)
+    return node
+
+
+def _histograms(
+    bins_t: np.ndarray, grad: np.ndarray, slot: np.ndarray | None, width: int, n_bins: int,
+    buf: np.ndarray, counts: bool,
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """Gradient sums (and row counts) per (node slot, feature, bin).
+
+    ``slot`` is each row's node within the level, ``width`` for rows that
+    already stopped at a leaf (their sums land in a discarded slot).
+    """
+    nf = bins_t.shape[0]
+    size = (width + 1) * n_bins
+    g_hist = np.empty((width, nf, n_bins))
+    h_hist = np.empty((width, nf, n_bins)) if counts else None
+    for f in range(nf):
+        if slot is None:
+            idx = bins_t[f]
+        else:
+            idx = np.add(slot, bins_t[f], out=buf)
+        g_hist[:, f, :] = np.bincount(idx, weights=grad, minlength=size)[: width * n_bins].reshape(width, n_bins)
+        if counts:
+            h_hist[:, f, :] = np.bincount(idx, minlength=size)[: width * n_bins].reshape(width, n_bins)
+    return g_hist, h_hist
+
+
+def _best_splits(
+    g_hist: np.ndarray, h_hist: np.ndarray, valid_cut: np.ndarray, p: BoostParams
+) -> list[tuple[int, int, bool | None, float, bool]]:
+    """Best split of each node from its histograms (nodes, features, bins).
+
+    Returns per node (feature, cut, missing_left, gain, larger_left); feature
+    -1 means no split improves the loss. ``missing_left`` is None when the node
+    saw no missing values of that feature, in which case missing values follow
+    the larger child (``larger_left``). Gain is the loss reduction
+    G_L^2/(H_L+lambda) + G_R^2/(H_R+lambda) - G^2/(H+lambda).
+    """
+    lam, mc = p.reg_lambda, p.min_child_rows
+    w = g_hist.shape[0]
+    g_tot = g_hist[:, 0, :].sum(axis=1)
+    h_tot = h_hist[:, 0, :].sum(axis=1)
+    g_miss, h_miss = g_hist[:, :, :1], h_hist[:, :, :1]
+    gl = np.cumsum(g_hist[:, :, 1:-1], axis=2)
+    hl = np.cumsum(h_hist[:, :, 1:-1], axis=2)
+    gt, ht = g_tot[:, None, None], h_tot[:, None, None]
+    gr = gt - gl
+    hr = ht - hl
+    # Missing values to the right.
+    with np.errstate(divide="ignore", invalid="ignore"):
+        s_right = gl * gl / (hl + lam) + gr * gr / (hr + lam)
+    s_right[~((hl >= mc) & (hr >= mc) & valid_cut)] = -np.inf
+    # Missing values to the left, only where some are missing.
+    has_miss = h_miss > 0
+    if has_miss.any():
+        gl += g_miss
+        hl += h_miss
+        gr -= g_miss
+        hr -= h_miss
+        with np.errstate(divide="ignore", invalid="ignore"):
+            s_left = gl * gl / (hl + lam) + gr * gr / (hr + lam)
+        s_left[~((hl >= mc) & (hr >= mc) & valid_cut & has_miss)] = -np.inf
+    else:
+        s_left = None
+    with np.errstate(divide="ignore", invalid="ignore"):
+        parent = np.nan_to_num(g_tot * g_tot / (h_tot + lam))
+    flat_r = s_right.reshape(w, -1)
+    best_r = flat_r.argmax(axis=1)
+    val_r = flat_r[np.arange(w), best_r]
+    if s_left is not None:
+        flat_l = s_left.reshape(w, -1)
+        best_l = flat_l.argmax(axis=1)
+        val_l = flat_l[np.arange(w), best_l]
+    n_cand = s_right.shape[2]
+    out = []
+    for k in range(w):
+        use_left = s_left is not None and val_l[k] > val_r[k]
+        best, val = (best_l[k], val_l[k]) if use_left else (best_r[k], val_r[k])
+        gain = val - parent[k]
+        if not np.isfinite(val) or gain <= 1e-12 * max(1.0, parent[k]):
+            out.append((-1, 0, None, 0.0, False))
+            continue
+        f, j = divmod(int(best), n_cand)
+        left_rows = h_hist[k, f, 1 : j + 2].sum()
+        if use_left:
+            miss_left = True
+        elif h_miss[k, f, 0] > 0:
+            miss_left = False
+        else:
+            miss_left = None
+        out.append((f, j, miss_left, float(gain), bool(left_rows >= h_tot[k] - left_rows)))
+    return out
+
+
+def _grow_tree(
+    bins_t: np.ndarray,
+    grad: np.ndarray,
+    valid_cut: np.ndarray,
+    p: BoostParams,
+    n_bins: int,
+    root_counts: np.ndarray,
+) -> tuple[dict, np.ndarray]:
+    """One squared-error tree on gradients; returns the tree and each row's leaf."""
+    nf, n = bins_t.shape
+    size = 2 ** (p.max_depth + 1) - 1
+    tree = {
+        "leaf": np.ones(size, dtype=bool),
+        "exists": np.zeros(size, dtype=bool),
+        "feat": np.full(size, -1, dtype=np.int64),
+        "cut": np.zeros(size, dtype=np.int64),
+        "mleft": np.zeros(size, dtype=bool),
+        "gain": np.zeros(size),
+        "cover": np.zeros(size),
+        "value": np.zeros(size),
+    }
+    tree["exists"][0] = True
+    lam = p.reg_lambda
+    rows = np.arange(n)
+    node = np.zeros(n, dtype=np.int64)
+    active = np.ones(n, dtype=bool)
+    buf = np.empty(n, dtype=np.int64)
+    for d in range(p.max_depth):
+        first, width = 2**d - 1, 2**d
+        if d == 0:
+            g_hist, _ = _histograms(bins_t, grad, None, 1, n_bins, buf, counts=False)
+            h_hist = root_counts[None]
+        else:
+            slot = np.where(active, node - first, width) * n_bins
+            g_hist, h_hist = _histograms(bins_t, grad, slot, width, n_bins, buf, counts=True)
+        exist = np.flatnonzero(tree["exists"][first : first + width])
+        tree["cover"][first + exist] = h_hist[exist, 0, :].sum(axis=1)
+        chosen = _best_splits(g_hist[exist], h_hist[exist], valid_cut, p)
+        any_split = False
+        for k, (f, j, miss_left, gain, larger_left) in zip(exist, chosen):
+            if f < 0:
+                continue
+            i = first + int(k)
+            tree["leaf"][i] = False
+            tree["feat"][i] = f
+            tree["cut"][i] = j
+            tree["mleft"][i] = miss_left if miss_left is not None else larger_left
+            tree["gain"][i] = gain
+            tree["exists"][2 * i + 1] = True
+            tree["exists"][2 * i + 2] = True
+            any_split = True
+        if not any_split:
+            break
+        split_rows = active & ~tree["leaf"][node]
+        b = bins_t[np.maximum(tree["feat"][node], 0), rows]
+        left = np.where(b == 0, tree["mleft"][node], b <= tree["cut"][node] + 1)
+        node = np.where(split_rows, 2 * node + 1 + (~left), node)
+        active = split_rows
+    g_node = np.bincount(node, weights=grad, minlength=size)
+    h_node = np.bincount(node, minlength=size).astype(float)
+    leaves = tree["exists"] & tree["leaf"]
+    safe = np.where(leaves, h_node + lam, 1.0)
+    tree["value"] = np.where(leaves, -g_node / safe * p.learning_rate, 0.0)
+    tree["cover"] = np.where(leaves, h_node, tree["cover"])
+    return tree, node
+
+
+def fit_arrays(
+    x: np.ndarray,
+    y: np.ndarray,
+    x_valid: np.ndarray | None,
+    y_valid: np.ndarray | None,
+    p: BoostParams,
+) -> tuple[list[dict], list[np.ndarray], float, list[tuple[int, float, float | None]], int]:
+    """Fit an ensemble on arrays.
+
+    Returns (trees, cuts, base score, curve of (round, train rmse, valid rmse),
+    best round). Trees are truncated to the best round.
+    """
+    nf = x.shape[1]
+    cuts = [_cuts(x[:, f], p.max_bins) for f in range(nf)]
+    n_bins = max([c.size for c in cuts] + [1]) + 2
+    bins_t = _bin(x, cuts)
+    root_counts = np.stack([np.bincount(bins_t[f], minlength=n_bins) for f in range(nf)]).astype(float)
+    valid_cut = (np.arange(n_bins - 2)[None, :] < np.array([c.size for c in cuts])[:, None])[None]
+    base = float(np.mean(y)) if p.base_score is None else float(p.base_score)
+    pred = np.full(y.shape[0], base)
+    has_valid = x_valid is not None and y_valid is not None and y_valid.size > 0
+    if has_valid:
+        vbins = _bin(x_valid, cuts)
+        vpred = np.full(y_valid.shape[0], base)
+    trees: list[dict] = []
+    curve: list[tuple[int, float, float | None]] = []
+    best_rmse, best_round = np.inf, 0
+    for r in range(1, p.rounds + 1):
+        tree, leaf = _grow_tree(bins_t, pred - y, valid_cut, p, n_bins, root_counts)
+        pred = pred + tree["value"][leaf]
+        trees.append(tree)
+        train_rmse = float(np.sqrt(np.mean((pred - y) ** 2)))
+        valid_rmse = None
+        if has_valid:
+            vpred = vpred + tree["value"][_route(vbins, tree, p.max_depth)]
+            valid_rmse = float(np.sqrt(np.mean((vpred - y_valid) ** 2)))
+            if valid_rmse < best_rmse:
+                best_rmse, best_round = valid_rmse, r
+        curve.append((r, train_rmse, valid_rmse))
+        if has_valid and p.patience is not None and r - best_round >= p.patience:
+            break
+    if not (has_valid and p.patience is not None):
+        best_round = len(trees)
+    return trees[:best_round], cuts, base, curve, best_round
+
+
+def model_records(
+    trees: list[dict], cuts: list[np.ndarray], base: float, features: Sequence[str], curve
+) -> pd.DataFrame:
+    """The node and curve rows of one fitted ensemble."""
+    rec = {c: [] for c in MODEL_COLUMNS}
+
+    def add(**kv):
+        for c in MODEL_COLUMNS:
+            rec[c].append(kv.get(c))
+
+    add(kind="node", tree=0, node=0, is_leaf=True, value=base)
+    for t, tree in enumerate(trees, start=1):
+        for i in np.flatnonzero(tree["exists"]):
+            if tree["leaf"][i]:
+                add(kind="node", tree=t, node=int(i), is_leaf=True, value=float(tree["value"][i]),
+                    cover=float(tree["cover"][i]))
+            else:
+                f = int(tree["feat"][i])
+                add(kind="node", tree=t, node=int(i), is_leaf=False, feature=features[f],
+                    threshold=float(cuts[f][tree["cut"][i]]), missing_left=bool(tree["mleft"][i]),
+                    gain=float(tree["gain"][i]), cover=float(tree["cover"][i]))
+    for r, tr, va in curve:
+        add(kind="curve", tree=int(r), train_rmse=tr, valid_rmse=va)
+    return pd.DataFrame(rec)
+
+
+def predict_arrays(nodes: pd.DataFrame, x: np.ndarray, features: Sequence[str]) -> np.ndarray:
+    """Predictions of one model's node rows for raw feature values (NaN = missing)."""
+    nodes = nodes[nodes["kind"] == "node"]
+    base = float(nodes.loc[nodes["tree"] == 0, "value"].iloc[0])
+    out = np.full(x.shape[0], base)
+    body = nodes[nodes["tree"] > 0]
+    if body.empty or x.shape[0] == 0:
+        return out
+    index = {f: i for i, f in enumerate(features)}
+    n_trees = int(body["tree"].max())
+    size = int(body["node"].max()) + 1
+    depth = int(np.floor(np.log2(size + 1)))
+    shape = (n_trees + 1, size)
+    leaf = np.ones(shape, dtype=bool)
+    feat = np.zeros(shape, dtype=np.int64)
+    thr = np.zeros(shape)
+    mleft = np.zeros(shape, dtype=bool)
+    value = np.zeros(shape)
+    t = body["tree"].to_numpy(dtype=np.int64)
+    i = body["node"].to_numpy(dtype=np.int64)
+    is_leaf = body["is_leaf"].to_numpy(dtype=bool)
+    leaf[t, i] = is_leaf
+    splits = ~is_leaf
+    feat[t[splits], i[splits]] = [index[f] for f in body["feature"].to_numpy()[splits]]
+    thr[t[splits], i[splits]] = body["threshold"].to_numpy(dtype=float)[splits]
+    mleft[t[splits], i[splits]] = body["missing_left"].to_numpy(dtype=bool)[splits]
+    value[t[is_leaf], i[is_leaf]] = body["value"].to_numpy(dtype=float)[is_leaf]
+    rows = np.arange(x.shape[0])
+    for k in range(1, n_trees + 1):
+        node = np.zeros(x.shape[0], dtype=np.int64)
+        for _ in range(depth):
+            split = ~leaf[k, node]
+            if not split.any():
+                break
+            xv = x[rows, feat[k, node]]
+            left = np.where(np.isnan(xv), mleft[k, node], xv <= thr[k, node])
+            node = np.where(split, 2 * node + 1 + (~left), node)
+        out = out + value[k, node]
+    return out
+
+
+# --------------------------------------------------------------------------
+# Spark jobs
+# --------------------------------------------------------------------------
+
+
+def _feature_matrix(pdf: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
+    return pdf[list(features)].to_numpy(dtype=float, na_value=np.nan)
+
+
+def fit(
+    df: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    params: BoostParams,
+    order: str,
+    role: str | None = None,
+    train_role: str = "train",
+    valid_role: str = "test",
+) -> DataFrame:
+    """Fit one ensemble per key and return the model table (node and curve rows).
+
+    Rows with ``role == train_role`` train; rows with ``valid_role`` drive early
+    stopping and the validation curve. Without ``role`` every row trains.
+    Rows are sorted by ``order`` inside each group so results are reproducible.
+    Keys without training rows get no model. The table is checkpointed, so
+    training runs once however many jobs read the model.
+    """
+    keys, features = list(keys), list(features)
+    cols = [*keys, order, label, *features] + ([role] if role else [])
+    src = df.select(
+        *keys,
+        order,
+        F.col(label).cast("double").alias(label),
+        *[F.col(f).cast("double").alias(f) for f in features],
+        *([F.col(role)] if role else []),
+    )
+    key_fields = [src.schema[k] for k in keys]
+    schema = T.StructType(key_fields + MODEL_FIELDS)
+
+    def train(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="mergesort")
+        tr = pdf if role is None else pdf[pdf[role] == train_role]
+        if tr.empty:
+            return pd.DataFrame(columns=[f.name for f in schema.fields])
+        va = None if role is None else pdf[pdf[role] == valid_role]
+        xv = None if va is None or va.empty else _feature_matrix(va, features)
+        yv = None if va is None or va.empty else va[label].to_numpy(dtype=float)
+        trees, cuts, base, curve, _ = fit_arrays(
+            _feature_matrix(tr, features), tr[label].to_numpy(dtype=float), xv, yv, params
+        )
+        out = model_records(trees, cuts, base, features, curve)
+        for k in keys:
+            out.insert(0, k, pdf[k].iloc[0])
+        return out[[f.name for f in schema.fields]]
+
+    fitted = src.select(*cols).groupBy(*keys).applyInPandas(train, schema=schema)
+    return cut_lineage(fitted)
+
+
+def nodes(model: DataFrame) -> DataFrame:
+    """The tree-node rows of a model table."""
+    return model.filter(F.col("kind") == "node")
+
+
+def curve(model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and round: training and validation RMSE."""
+    return model.filter(F.col("kind") == "curve").select(
+        *keys, F.col("tree").alias("round"), "train_rmse", "valid_rmse"
+    )
+
+
+def stopping_summary(model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: rounds trained, best round (earliest lowest validation RMSE) and its RMSE."""
+    c = curve(model, keys).filter(F.col("valid_rmse").isNotNull())
+    best = F.min_by(F.struct("round", "valid_rmse"), F.struct("valid_rmse", "round"))
+    out = c.groupBy(*keys).agg(F.max("round").alias("rounds_trained"), best.alias("_b"))
+    return out.select(
+        *keys,
+        F.col("rounds_trained").cast("int"),
+        F.col("_b.round").cast("int").alias("best_round"),
+        F.col("_b.valid_rmse").alias("best_rmse"),
+    )
+
+
+def predict(
+    rows: DataFrame,
+    model: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    output: str = "prediction",
+) -> DataFrame:
+    """Add predictions of each key's model to ``rows`` (co-grouped by key).
+
+    Rows whose key has no model get NULL.
+    """
+    keys, features = list(keys), list(features)
+    schema = T.StructType(rows.schema.fields + [T.StructField(output, T.DoubleType())])
+    node_rows = nodes(model).select(*keys, *MODEL_COLUMNS)
+
+    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty:
+            return pd.DataFrame(columns=[f.name for f in schema.fields])
+        out = left.copy()
+        if right.empty:
+            out[output] = np.nan
+        else:
+            out[output] = predict_arrays(right, _feature_matrix(left, features), features)
+        return out
+
+    return (
+        rows.groupBy(*keys)
+        .cogroup(node_rows.groupBy(*keys))
+        .applyInPandas(score, schema=schema)
+        .withColumn(output, F.when(~F.isnan(output), F.col(output)))
+    )
+
+
+def gain_importance(model: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Average loss reduction of each feature's splits, normalised per key to sum
+    to one; unused features get 0."""
+    keys = list(keys)
+    avg_gain = (
+        nodes(model)
+        .filter(~F.col("is_leaf"))
+        .groupBy(*keys, "feature")
+        .agg(F.avg("gain").alias("avg_gain"))
+    )
+    all_features = _feature_grid(model, keys, features)
+    out = all_features.join(avg_gain, [*keys, "feature"], "left").fillna(0.0, ["avg_gain"])
+    total = out.groupBy(*keys).agg(F.sum("avg_gain").alias("_total"))
+    imp = F.when(F.col("_total") > 0, F.col("avg_gain") / F.col("_total")).otherwise(F.lit(0.0))
+    return out.join(total, keys).select(*keys, "feature", imp.alias("importance"))
+
+
+def split_counts(model: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Number of split nodes on each feature per key, 0 for unused features."""
+    keys = list(keys)
+    counts = (
+        nodes(model)
+        .filter(~F.col("is_leaf"))
+        .groupBy(*keys, "feature")
+        .agg(F.count(F.lit(1)).alias("n_splits"))
+    )
+    out = _feature_grid(model, keys, features).join(counts, [*keys, "feature"], "left")
+    return out.select(*keys, "feature", F.coalesce("n_splits", F.lit(0)).cast("long").alias("n_splits"))
+
+
+def _feature_grid(model: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """(keys..., feature) for every modelled key and every feature name."""
+    names = F.array(*[F.lit(f) for f in features])
+    return (
+        nodes(model)
+        .filter(F.col("tree") == 0)
+        .select(*keys, F.explode(names).alias("feature"))
+    )
+
+
+def save(model: DataFrame, path: str) -> None:
+    """Write a model table as Parquet."""
+    model.write.mode("errorifexists").parquet(path)
+
+
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """Read a model table written by ``save``."""
+    return spark.read.parquet(path)
