@@ -1,0 +1,114 @@
+"""The per-series tree learner: exact splits, missing values, early stopping,
+node-table round trips, and skill on a seasonal series."""
+
+import datetime as dt
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from loadcast.operators import boosting
+from loadcast.operators.boosting import BoostParams, fit_arrays, model_records, predict_arrays
+
+
+def seasonal(n=3000, seed=0):
+    rng = np.random.default_rng(seed)
+    t = np.arange(n)
+    hour, dow = t % 24, (t // 24) % 7
+    lag = 20 + 3 * np.sin(t / 500.0)
+    lag[rng.random(n) < 0.3] = np.nan
+    y = 20 + 5 * np.sin(hour / 24 * 2 * np.pi) + 2 * (dow >= 5) + rng.normal(size=n) * 0.5
+    return np.column_stack([hour, dow, lag]).astype(float), y
+
+
+def test_one_round_depth_one_is_the_best_single_split():
+    x, y = seasonal()
+    p = BoostParams(rounds=1, max_depth=1, learning_rate=1.0, patience=None, reg_lambda=0.0)
+    trees, cuts, base, _, _ = fit_arrays(x[:, :2], y, None, None, p)
+    best = None
+    for f in range(2):
+        for c in np.unique(x[:, f])[:-1]:
+            left = x[:, f] <= c
+            sse = ((y[left] - y[left].mean()) ** 2).sum() + ((y[~left] - y[~left].mean()) ** 2).sum()
+            if best is None or sse < best[0] - 1e-9:
+                best = (sse, f, c, y[left].mean(), y[~left].mean())
+    t = trees[0]
+    assert t["feat"][0] == best[1] and cuts[best[1]][t["cut"][0]] == best[2]
+    assert base + t["value"][1] == pytest.approx(best[3])
+    assert base + t["value"][2] == pytest.approx(best[4])
+
+
+def test_table_predictions_equal_training_predictions_with_missing_values():
+    x, y = seasonal()
+    trees, cuts, base, curve, best = fit_arrays(x, y, None, None, BoostParams(rounds=30, patience=None, learning_rate=0.3))
+    recs = model_records(trees, cuts, base, ["hour", "dow", "lag"], curve)
+    pred = predict_arrays(recs, x, ["hour", "dow", "lag"])
+    assert np.sqrt(np.mean((pred - y) ** 2)) == pytest.approx(curve[-1][1])
+    all_missing = x.copy()
+    all_missing[:, 2] = np.nan
+    assert np.isfinite(predict_arrays(recs, all_missing, ["hour", "dow", "lag"])).all()
+
+
+def test_early_stopping_law():
+    x, y = seasonal()
+    rng = np.random.default_rng(1)
+    y_noise = rng.normal(size=y.size)  # validation labels unrelated to features
+    p = BoostParams(rounds=1000, learning_rate=0.3, patience=50)
+    trees, _, _, curve, best = fit_arrays(x[:2000], y[:2000], x[2000:], y_noise[2000:], p)
+    valid = [c[2] for c in curve]
+    assert best == int(np.argmin(valid)) + 1
+    assert len(curve) == min(1000, best + 50)
+    assert len(trees) == best
+    train = [c[1] for c in curve]
+    assert all(b <= a + 1e-9 for a, b in zip(train, train[1:]))
+
+
+def frame(spark, n=2000, series=2):
+    rows = []
+    for s in range(series):
+        x, y = seasonal(n, seed=s)
+        for i in range(n):
+            rows.append((s, dt.datetime(2017, 1, 1) + dt.timedelta(hours=i), *[None if np.isnan(v) else float(v) for v in x[i]], float(y[i] + 10 * s)))
+    return spark.createDataFrame(rows, "series_id long, ts timestamp_ntz, hour double, dow double, lag double, y double")
+
+
+def test_spark_fit_beats_mean_and_reloads_identically(spark, scratch):
+    df = frame(spark).withColumn("role", F.when(F.col("ts") < dt.datetime(2017, 3, 1), "train").otherwise("test"))
+    feats = ["hour", "dow", "lag"]
+    model = boosting.fit(df, ["series_id"], feats, "y", BoostParams(rounds=300, learning_rate=0.1), "ts", role="role")
+    scored = boosting.predict(df.filter(F.col("role") == "test"), model, ["series_id"], feats).toPandas()
+    train = df.filter(F.col("role") == "train").toPandas()
+    for s, g in scored.groupby("series_id"):
+        mean = train.loc[train.series_id == s, "y"].mean()
+        assert np.sqrt(((g.y - g.prediction) ** 2).mean()) < np.sqrt(((g.y - mean) ** 2).mean())
+    path = f"{scratch}/model"
+    boosting.save(model, path)
+    again = boosting.predict(df.filter(F.col("role") == "test"), boosting.load(spark, path), ["series_id"], feats)
+    a = scored.sort_values(["series_id", "ts"]).prediction.to_numpy()
+    b = again.toPandas().sort_values(["series_id", "ts"]).prediction.to_numpy()
+    assert np.array_equal(a, b)
+
+
+def test_importances_cover_every_feature_and_sum_to_one(spark):
+    df = frame(spark, n=600)
+    feats = ["hour", "dow", "lag"]
+    model = boosting.fit(df, ["series_id"], feats, "y", BoostParams(rounds=40, learning_rate=0.3, patience=None), "ts")
+    gain = boosting.gain_importance(model, ["series_id"], feats).toPandas()
+    counts = boosting.split_counts(model, ["series_id"], feats).toPandas()
+    assert len(gain) == len(counts) == 2 * len(feats)
+    for _, g in gain.groupby("series_id"):
+        assert g.importance.sum() == pytest.approx(1.0)
+    merged = gain.merge(counts, on=["series_id", "feature"])
+    assert (merged.loc[merged.n_splits == 0, "importance"] == 0).all()
+    assert counts.groupby("series_id").n_splits.sum().max() <= 40 * 7
+
+
+def test_results_do_not_depend_on_input_order(spark):
+    df = frame(spark, n=500, series=1)
+    feats = ["hour", "dow", "lag"]
+    p = BoostParams(rounds=20, learning_rate=0.3, patience=None)
+    a = boosting.nodes(boosting.fit(df, ["series_id"], feats, "y", p, "ts")).toPandas()
+    b = boosting.nodes(boosting.fit(df.orderBy(F.rand(7)).repartition(5), ["series_id"], feats, "y", p, "ts")).toPandas()
+    key = ["tree", "node"]
+    pd.testing.assert_frame_equal(a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True))
