@@ -34,10 +34,22 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_table(df: DataFrame, path: str, sort: Sequence[str] = ()) -> None:
+def clustered(df: DataFrame, sort: Sequence[str] = ()) -> DataFrame:
+    """Range-partition rows by month and the sort keys, sorted within tasks.
+
+    Each task then holds a contiguous slice of months, so a partitioned write
+    produces a few files per month instead of one per task and month, and the
+    range bounds come from a sample, so a hot series or month is split across
+    tasks rather than landing in one.
+    """
+    return df.repartitionByRange(PARTITION, *sort).sortWithinPartitions(PARTITION, *sort)
+
+
+def write_table(df: DataFrame, path: str, sort: Sequence[str] = (), ranged: bool = False) -> None:
     """Write a new month-partitioned table, rows sorted within files so
-    Parquet statistics prune scans on the sort keys."""
-    out = df.sortWithinPartitions(PARTITION, *sort) if sort else df
+    Parquet statistics prune scans on the sort keys. With ``ranged``, ``df`` is
+    already range-partitioned by time and only needs sorting."""
+    out = df.sortWithinPartitions(PARTITION, *sort) if ranged else clustered(df, sort)
     out.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
 
 
@@ -62,10 +74,9 @@ def replace_rows(
     touched = rows.select(PARTITION).distinct()
     old = current.join(touched, PARTITION, "left_semi")
     kept = old.join(rows.select(*keys), keys, "left_anti")
-    merged = cut_lineage(kept.unionByName(rows.select(*current.columns)))
-    out = merged.sortWithinPartitions(PARTITION, *sort) if sort else merged
+    merged = cut_lineage(clustered(kept.unionByName(rows.select(*current.columns)), sort))
     (
-        out.write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
