@@ -95,10 +95,22 @@ def holdout_forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_test_rmse(scored: DataFrame) -> DataFrame:
-    """Test RMSE per series of a scored holdout."""
-    return scored.filter(F.col("is_test")).groupBy("series_id").agg(
-        scoring.rmse("load_mw", "prediction").alias("rmse")
+    """Per series of a scored holdout: test RMSE, and the RMSE of predicting
+    the training mean on the same rows."""
+    means = scored.filter(~F.col("is_test")).groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n_train"), F.avg("load_mw").alias("train_mean")
     )
+    test = scored.filter(F.col("is_test")).join(means, "series_id")
+    return test.groupBy("series_id", "n_train").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        scoring.rmse("load_mw", "prediction").alias("rmse"),
+        scoring.rmse("load_mw", "train_mean").alias("rmse_train_mean"),
+    )
+
+
+def holdout_skill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE of the calendar holdout model per series against the training mean."""
+    return holdout_test_rmse(holdout_forecast_calendar(spark, data_dir))
 
 
 def holdout_extreme_days(scored: DataFrame, worst: bool, k: int = 10) -> DataFrame:
@@ -309,9 +321,10 @@ def rolling_feature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("series_id", "reading_ts", "load_mw", "role", "prediction")
 
 
-def rolling_forecast_metrics(scored: DataFrame) -> DataFrame:
-    """MSE, MAE and MAPE of the test rows (zero actuals skipped and counted)."""
-    test = scored.filter(F.col("role") == "test")
+def rolling_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MSE, RMSE, MAE and MAPE of the rolling-feature model's test rows (zero
+    actuals skipped and counted)."""
+    test = rolling_feature_forecast(spark, data_dir).filter(F.col("role") == "test")
     return scoring.error_metrics(test, KEYS, "load_mw", "prediction")
 
 

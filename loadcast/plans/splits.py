@@ -37,7 +37,7 @@ def cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _plan_rows(spark, data_dir).select("plan_id", "series_id", "reading_ts", "load_mw", "role")
 
 
-def rejected_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def unparseable_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plans whose cutoff text is null, blank or unparseable."""
     return _plans(spark, data_dir).filter(F.col("cutoff_ts").isNull()).select(
         "plan_id", "series_id", "cutoff_text"
@@ -181,7 +181,8 @@ def future_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plans whose horizon reaches beyond 364 days, where yearly lags run out."""
-    return _grid_plans(spark, data_dir).filter(~horizon_within_lag("horizon_steps", "step_s"))
+    out = _grid_plans(spark, data_dir).filter(~horizon_within_lag("horizon_steps", "step_s"))
+    return out.select("plan_id", "series_id", "horizon_steps", "resolution")
 
 
 FUTURE_TIME_GRID_SQL = """
@@ -220,8 +221,8 @@ def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("series_id", F.col("fold").cast("int"), "reading_ts", "position", "role")
 
 
-def short_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series with too few clean rows for their folds."""
+def series_too_short_for_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series with too few clean rows for their expanding folds."""
     counts = common.clean(spark, data_dir).groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
     p = counts.join(_fold_params(spark, data_dir), "series_id")
     return p.filter(~splits.has_folds(F.col("n"), F.col("k"), F.col("test_size"), F.col("gap")))
@@ -395,3 +396,25 @@ SELECT series_id, reading_ts, load_mw, position < 5 AS is_head, position >= n -
 WHERE position < 5 OR position >= n - 5
 """
 )
+
+
+UNPARSEABLE_CUTOFFS_SQL = "WITH " + PLANS_SQL + "\nSELECT plan_id, series_id, cutoff_text FROM plans WHERE cutoff_ts IS NULL\n"
+
+REJECTED_HORIZONS_SQL = """
+SELECT p.plan_id, p.series_id, p.horizon_steps, s.resolution
+FROM split_plans p JOIN load_series s USING (series_id)
+WHERE EXISTS (SELECT 1 FROM load_readings r WHERE r.series_id = p.series_id)
+  AND p.horizon_steps * CASE s.resolution WHEN 'hourly' THEN 3600 ELSE 86400 END > 364 * 86400
+"""
+
+SERIES_TOO_SHORT_FOR_FOLDS_SQL = (
+    "WITH "
+    + common.CLEAN_SQL
+    + """
+SELECT c.series_id, count(*) AS n, 5 AS k,
+       CASE any_value(s.resolution) WHEN 'hourly' THEN 8760 ELSE 60 END AS test_size,
+       CASE any_value(s.resolution) WHEN 'hourly' THEN 24 ELSE 1 END AS gap
+FROM clean c JOIN load_series s USING (series_id) GROUP BY c.series_id
+HAVING count(*) - gap - 5 * test_size <= 0
+"""
+)
