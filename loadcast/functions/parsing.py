@@ -19,30 +19,29 @@ _ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 _MONTH_FIRST_DATETIME = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})$"
 
 
-def _int(c: Column) -> Column:
-    return F.try_to_number(c, F.lit("9999")).cast("int")
+def _part(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).try_cast("int")
 
 
 def iso_datetime(text: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' as TIMESTAMP_NTZ, NULL when not a valid time."""
-    ok = text.rlike(_ISO_DATETIME)
+    """'yyyy-MM-dd HH:mm:ss' as TIMESTAMP_NTZ, NULL when not a valid time.
 
-    def g(i: int) -> Column:
-        return _int(F.regexp_extract(text, _ISO_DATETIME, i))
-
-    ts = F.try_make_timestamp_ntz(g(1), g(2), g(3), g(4), g(5), g(6))
-    return F.when(ok, ts)
+    One regular expression checks the shape; fields are then cut by position.
+    """
+    ts = F.try_make_timestamp_ntz(
+        _part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2),
+        _part(text, 12, 2), _part(text, 15, 2), _part(text, 18, 2),
+    )
+    return F.when(text.rlike(_ISO_DATETIME), ts)
 
 
 def month_first_datetime(text: Column) -> Column:
     """'MM-dd-yyyy HH:mm' as TIMESTAMP_NTZ, NULL when not a valid time."""
-    ok = text.rlike(_MONTH_FIRST_DATETIME)
-
-    def g(i: int) -> Column:
-        return _int(F.regexp_extract(text, _MONTH_FIRST_DATETIME, i))
-
-    ts = F.try_make_timestamp_ntz(g(3), g(1), g(2), g(4), g(5), F.lit(0))
-    return F.when(ok, ts)
+    ts = F.try_make_timestamp_ntz(
+        _part(text, 7, 4), _part(text, 1, 2), _part(text, 4, 2),
+        _part(text, 12, 2), _part(text, 15, 2), F.lit(0),
+    )
+    return F.when(text.rlike(_MONTH_FIRST_DATETIME), ts)
 
 
 def reading_time(text: Column) -> Column:
