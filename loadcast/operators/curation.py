@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcast.operators.positions import add_offsets, time_bucket
+
 SERIES_KEY = ("series_id", "reading_ts")
 
 
@@ -59,6 +61,37 @@ def curated_readings(readings: DataFrame, with_counts: bool = False) -> DataFram
     return out.withColumn("load_mw", nan_to_null("load_mw"))
 
 
+def positioned_series(
+    readings: DataFrame,
+    floors: DataFrame | None = None,
+    count_name: str | None = None,
+    name: str = "position",
+) -> DataFrame:
+    """(series_id, reading_ts, load_mw, position) of the curated series, or of
+    clean rows when ``floors`` (series_id, floor_mw) is given, with zero-based
+    positions in time order.
+
+    One exchange on (series_id, 31-day bucket) serves both the latest-delivery
+    window (partitioned by series, bucket and time, which is the key, since the
+    bucket is a function of time) and the numbering window, and bounds every
+    task by a time span instead of a whole series.
+    """
+    src = readings.select("series_id", "reading_ts", "load_mw", "ingested_at", "reading_id")
+    src = src.withColumn("_bucket", time_bucket("reading_ts")).repartition("series_id", "_bucket")
+    w = Window.partitionBy("series_id", "_bucket", "reading_ts").orderBy(
+        F.col("ingested_at").desc(), F.col("reading_id").desc()
+    )
+    cur = src.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    cur = cur.select("series_id", "reading_ts", nan_to_null("load_mw").alias("load_mw"), "_bucket")
+    if floors is not None:
+        cur = cur.join(floors.select("series_id", "floor_mw"), "series_id", "left")
+        cur = cur.filter(above_floor(F.col("load_mw"), F.col("floor_mw"))).drop("floor_mw")
+    local = cur.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("series_id", "_bucket").orderBy("reading_ts"))
+    )
+    return add_offsets(local, ["series_id"], name, count_name)
+
+
 def above_floor(value: Column, floor: Column) -> Column:
     """Non-null value strictly above the floor; any non-null value when the floor is NULL."""
     return value.isNotNull() & (floor.isNull() | (value > floor))

@@ -33,6 +33,32 @@ BUCKET_DAYS = 31
 BLOCK_ROWS = 8192
 
 
+def add_offsets(
+    local: DataFrame,
+    keys: Sequence[str],
+    name: str = "position",
+    count_name: str | None = None,
+) -> DataFrame:
+    """Turn local row numbers ``_rn`` within (keys, ``_bucket``) into positions
+    within ``keys``: the row counts of earlier buckets are summed on the small
+    per-bucket table and joined back."""
+    keys = list(keys)
+    counts = local.groupBy(*keys, "_bucket").agg(F.max("_rn").alias("_cnt"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    if count_name:
+        offsets = offsets.withColumn(
+            count_name, F.sum("_cnt").over(Window.partitionBy(*keys)).cast("long")
+        )
+    offsets = offsets.drop("_cnt")
+    out = local.join(offsets, [*keys, "_bucket"])
+    return out.withColumn(name, (F.col("_off") + F.col("_rn") - 1).cast("long")).drop(
+        "_bucket", "_rn", "_off"
+    )
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -53,20 +79,12 @@ def number_rows(
     local = bucketed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
     )
-    counts = local.groupBy(*keys, "_bucket").agg(F.max("_rn").alias("_cnt"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    if count_name:
-        offsets = offsets.withColumn(
-            count_name, F.sum("_cnt").over(Window.partitionBy(*keys)).cast("long")
-        )
-    offsets = offsets.drop("_cnt")
-    out = local.join(offsets, [*keys, "_bucket"])
-    return out.withColumn(name, (F.col("_off") + F.col("_rn") - 1).cast("long")).drop(
-        "_bucket", "_rn", "_off"
-    )
+    return add_offsets(local, keys, name, count_name)
+
+
+def time_bucket(ts: str, bucket_days: int = BUCKET_DAYS) -> Column:
+    """Bucket number of a wall-clock timestamp: spans of ``bucket_days`` days."""
+    return F.floor(epoch_day(ts) / F.lit(bucket_days))
 
 
 def with_positions(
@@ -82,8 +100,7 @@ def with_positions(
     ``ts`` must be unique within a series. Buckets are spans of
     ``bucket_days`` calendar days.
     """
-    bucket = F.floor(epoch_day(ts) / F.lit(bucket_days))
-    return number_rows(df, keys, [F.col(ts)], bucket, name, count_name)
+    return number_rows(df, keys, [F.col(ts)], time_bucket(ts, bucket_days), name, count_name)
 
 
 def over_row_blocks(
@@ -104,13 +121,16 @@ def over_row_blocks(
         raise ValueError("lookback must be smaller than the block size")
     keys = list(keys)
     block = F.floor(F.col(position) / F.lit(block_rows))
-    base = positioned.withColumn("_block", block).withColumn("_context", F.lit(False))
-    if lookback > 0:
-        tail = (
-            base.filter(F.col(position) % F.lit(block_rows) >= F.lit(block_rows - lookback))
-            .withColumn("_block", F.col("_block") + 1)
-            .withColumn("_context", F.lit(True))
-        )
-        base = base.unionByName(tail)
+    # Each row is emitted once for its own block and, when it is among the
+    # last ``lookback`` rows of its block, once more as context of the next
+    # block. A generator keeps this to one pass over the input.
+    in_tail = F.col(position) % F.lit(block_rows) >= F.lit(block_rows - lookback)
+    copies = F.when(F.lit(lookback > 0) & in_tail, F.array(F.lit(0), F.lit(1))).otherwise(
+        F.array(F.lit(0))
+    )
+    base = positioned.withColumn("_copy", F.explode(copies))
+    base = base.withColumn("_block", block + F.col("_copy")).withColumn(
+        "_context", F.col("_copy") == 1
+    ).drop("_copy")
     w = Window.partitionBy(*keys, "_block").orderBy(position)
     return base.withColumns(columns(w)).filter(~F.col("_context")).drop("_block", "_context")

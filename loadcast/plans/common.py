@@ -43,6 +43,20 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.clean_series(tables.readings(spark, data_dir), tables.series(spark, data_dir))
 
 
+def curated_positioned(spark: SparkSession, data_dir: str, count_name: str | None = None) -> DataFrame:
+    """Curated series with zero-based positions in time order (and optionally
+    the series row count), from one exchange."""
+    return curation.positioned_series(tables.readings(spark, data_dir), count_name=count_name)
+
+
+def clean_positioned(spark: SparkSession, data_dir: str, count_name: str | None = None) -> DataFrame:
+    """Clean rows with zero-based positions among clean rows (and optionally
+    the series row count), from one exchange."""
+    return curation.positioned_series(
+        tables.readings(spark, data_dir), floors=tables.series(spark, data_dir), count_name=count_name
+    )
+
+
 def series_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """(series_id, resolution, step_s): step length of each series in seconds."""
     return tables.series(spark, data_dir).select(

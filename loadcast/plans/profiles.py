@@ -38,8 +38,8 @@ GROUP BY c.series_id
 
 def hourly_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of missing slots between consecutive curated timestamps."""
-    rows = common.with_resolution(common.curated(spark, data_dir), spark, data_dir)
-    return profile.gap_runs(rows, KEYS, "reading_ts", "step_s")
+    rows = common.with_resolution(common.curated_positioned(spark, data_dir), spark, data_dir)
+    return profile.gap_runs(rows, KEYS, "reading_ts", "step_s", positioned="position")
 
 
 HOURLY_GAP_REPORT_SQL = (

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from loadcast.operators import lags, scoring, splits
 from loadcast.operators.future import future_grid, horizon_within_lag
-from loadcast.operators.positions import with_positions
 from loadcast.operators.profile import rank_within
 from loadcast.plans import common
 from loadcast.sources import tables
@@ -211,7 +210,7 @@ def _fold_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positioned_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with zero-based position, series row count and fold settings."""
-    pos = with_positions(common.clean(spark, data_dir), ["series_id"], "reading_ts", count_name="n")
+    pos = common.clean_positioned(spark, data_dir, count_name="n")
     return pos.join(_fold_params(spark, data_dir), "series_id")
 
 
@@ -358,7 +357,7 @@ WHERE rank <= 10
 
 def take_rows_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated rows at positions 100 to 199 of each series."""
-    pos = with_positions(common.curated(spark, data_dir), ["series_id"], "reading_ts")
+    pos = common.curated_positioned(spark, data_dir)
     return pos.filter((F.col("position") >= 100) & (F.col("position") < 200)).select(
         "series_id", "position", "reading_ts", "load_mw"
     )
@@ -378,7 +377,7 @@ WHERE position >= 100 AND position < 200
 
 def first_last_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five curated rows of every series, flagged."""
-    pos = with_positions(common.curated(spark, data_dir), ["series_id"], "reading_ts", count_name="n")
+    pos = common.curated_positioned(spark, data_dir, count_name="n")
     head = F.col("position") < 5
     tail = F.col("position") >= F.col("n") - 5
     return pos.filter(head | tail).select(
