@@ -56,8 +56,7 @@ def calendar_rows(spark: SparkSession, data_dir: str, hourly: bool = True) -> Da
 
 def lag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with calendar features and yearly lags from clean history."""
-    c = common.clean(spark, data_dir)
-    out = lags.time_offset_lags(c, c, KEYS, "reading_ts", "load_mw")
+    out = lags.self_time_lags(common.clean(spark, data_dir), KEYS, "reading_ts", "load_mw")
     return with_calendar(out, "reading_ts", CALENDAR_MODEL)
 
 
@@ -163,9 +162,9 @@ def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with features, assigned to expanding folds (train or test)."""
-    pos = splits.positioned_clean(spark, data_dir)
-    c = common.clean(spark, data_dir)
-    pos = lags.time_offset_lags(pos, c, KEYS, "reading_ts", "load_mw")
+    pos = common.clean_positioned(spark, data_dir, count_name="n")
+    pos = lags.self_time_lags(pos, KEYS, "reading_ts", "load_mw")
+    pos = pos.join(splits.fold_params(spark, data_dir), "series_id")
     pos = with_calendar(pos, "reading_ts", CALENDAR_MODEL)
     return assign_folds(pos, "position", "n", "k", "test_size", "gap")
 

@@ -196,7 +196,8 @@ WHERE p.horizon_steps * step_s <= 364 * 86400
 """
 
 
-def _fold_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(series_id, k, test_size, gap): expanding-fold settings of each series."""
     s = tables.series(spark, data_dir).select("series_id", "resolution")
     def pick(i: int):
         e = None
@@ -211,7 +212,7 @@ def _fold_params(spark: SparkSession, data_dir: str) -> DataFrame:
 def positioned_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with zero-based position, series row count and fold settings."""
     pos = common.clean_positioned(spark, data_dir, count_name="n")
-    return pos.join(_fold_params(spark, data_dir), "series_id")
+    return pos.join(fold_params(spark, data_dir), "series_id")
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +224,7 @@ def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_too_short_for_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series with too few clean rows for their expanding folds."""
     counts = common.clean(spark, data_dir).groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
-    p = counts.join(_fold_params(spark, data_dir), "series_id")
+    p = counts.join(fold_params(spark, data_dir), "series_id")
     return p.filter(~splits.has_folds(F.col("n"), F.col("k"), F.col("test_size"), F.col("gap")))
 
 
