@@ -76,3 +76,14 @@ def test_csv_written_folder_reads_back_identically(spark, scratch):
     text = spark.read.text(path).collect()
     assert any(r.value == "A,2018-01-01 00:00:00,1.25" for r in text)
     assert any(r.value == "code,ts,v" for r in text)
+
+
+def test_batch_csv_ingest_writes_parsed_rows_and_quarantine(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    paths = ingest.ingest_csv(spark, data_dir, scratch)
+    parsed = ingest.read_parsed(spark, paths["parsed"]).toPandas()
+    quarantine = ingest.read_quarantine(spark, paths["quarantine"]).toPandas()
+    lines = tables.csv_lines(spark, data_dir).count()
+    skipped = csv_exports.classify_lines(tables.csv_lines(spark, data_dir)).filter(F.col("status") == "skip").count()
+    assert len(parsed) + len(quarantine) + skipped == lines
+    assert set(quarantine.reason) <= {"fields", "timestamp", "value"}
