@@ -26,9 +26,39 @@ def step_seconds(resolution: str | Column) -> Column:
 
 
 def epoch_seconds(ts: str | Column) -> Column:
-    """Seconds from 1970-01-01 00:00 to a wall-clock timestamp, zone free."""
+    """Whole seconds from 1970-01-01 00:00 to a wall-clock timestamp.
+
+    Built from the calendar date and the clock fields, which are read from a
+    timestamp without zone as is; differences of timestamps would pass through
+    the session zone and shift times inside a daylight-saving gap.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return (
+        F.unix_date(F.to_date(t)).cast("long") * DAY_SECONDS
+        + F.hour(t) * HOUR_SECONDS
+        + F.minute(t) * 60
+        + F.second(t)
+    )
+
+
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, as an
+    exact DECIMAL(38,0), zone free."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
+    whole = (epoch_seconds(t) - F.second(t)).cast("decimal(38,0)") * 1000000
+    return whole + (F.date_part(F.lit("SECOND"), t) * 1000000).cast("decimal(38,0)")
+
+
+def order_key(ts: str | Column, tiebreak: str | Column) -> Column:
+    """One DECIMAL(38,0) that orders rows by (ts, tiebreak) for non-negative
+    64-bit ``tiebreak`` values: microseconds * 10^19 + tiebreak.
+
+    A fixed-width key lets ``max_by`` run as a hash aggregation with map-side
+    partial aggregation, instead of sorting on a struct.
+    """
+    b = F.col(tiebreak) if isinstance(tiebreak, str) else tiebreak
+    shift = F.lit("10000000000000000000").cast("decimal(38,0)")
+    return epoch_micros(ts) * shift + b.cast("decimal(38,0)")
 
 
 def plus_seconds(ts: str | Column, seconds: Column | int) -> Column:

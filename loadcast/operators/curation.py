@@ -5,10 +5,11 @@ with a new id, and revisions that arrive later. The curated series keeps, per
 ``(series_id, reading_ts)``, the delivery with the latest ``ingested_at`` (ties
 to the larger ``reading_id``), with NaN turned into NULL.
 
-The winner is picked with one window partitioned by the key. The key is nearly
-unique, so there is no hot partition, and the plan is a single exchange and
-sort; a struct ``max`` would fall back to sort-based partial aggregation that
-saves nothing on nearly unique keys.
+The winner is picked by a hash aggregation on the key. The order (arrival
+time, then id) is packed into one exact decimal, so ``max_by`` keeps
+fixed-width buffers and Spark combines copies of a key on the map side: even
+a key whose copies make up a large share of all rows reaches the shuffle as
+one partial row per map task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcast.functions.clock import order_key
 from loadcast.operators.positions import add_offsets, time_bucket
 
 SERIES_KEY = ("series_id", "reading_ts")
@@ -44,20 +46,27 @@ def latest_per_key(
     return out.filter(F.col("_rank") == 1).drop("_rank")
 
 
-def curated_readings(readings: DataFrame, with_counts: bool = False) -> DataFrame:
-    """One row per (series_id, reading_ts): load_mw (NaN as NULL), ingested_at,
-    reading_id and delivered zone_code of the winning delivery; with
-    ``with_counts`` also ``n_rows``, all deliveries of the key."""
-    cols = ["series_id", "reading_ts", "load_mw", "ingested_at", "reading_id"]
+def winner_columns(with_counts: bool) -> list[Column]:
+    """Aggregates picking the winning delivery: latest ingested_at, then larger
+    reading_id. Every buffer is fixed-width, so Spark combines copies of a key
+    on the map side before the shuffle: a key delivered millions of times
+    still reaches its reducer as one partial row per map task."""
+    rank = order_key("ingested_at", "reading_id")
+    cols = [
+        F.max_by("load_mw", rank).alias("load_mw"),
+        F.max("ingested_at").alias("ingested_at"),
+        F.max_by("reading_id", rank).alias("reading_id"),
+    ]
     if with_counts:
-        cols.append("zone_code")
-    src = readings.select(*cols)
-    out = latest_per_key(
-        src,
-        SERIES_KEY,
-        [F.col("ingested_at").desc(), F.col("reading_id").desc()],
-        count_as="n_rows" if with_counts else None,
-    )
+        cols.append(F.count(F.lit(1)).alias("n_rows"))
+    return cols
+
+
+def curated_readings(readings: DataFrame, with_counts: bool = False) -> DataFrame:
+    """One row per (series_id, reading_ts): load_mw (NaN as NULL), ingested_at
+    and reading_id of the winning delivery; with ``with_counts`` also
+    ``n_rows``, all deliveries of the key."""
+    out = readings.groupBy(*SERIES_KEY).agg(*winner_columns(with_counts))
     return out.withColumn("load_mw", nan_to_null("load_mw"))
 
 
@@ -71,17 +80,13 @@ def positioned_series(
     clean rows when ``floors`` (series_id, floor_mw) is given, with zero-based
     positions in time order.
 
-    One exchange on (series_id, 31-day bucket) serves both the latest-delivery
-    window (partitioned by series, bucket and time, which is the key, since the
-    bucket is a function of time) and the numbering window, and bounds every
-    task by a time span instead of a whole series.
+    The latest delivery per key comes from a hash aggregation with map-side
+    combining (see ``winner_columns``); rows are then numbered inside
+    (series_id, 31-day bucket), so every task is bounded by a time span of one
+    series instead of a whole series.
     """
-    src = readings.select("series_id", "reading_ts", "load_mw", "ingested_at", "reading_id")
-    src = src.withColumn("_bucket", time_bucket("reading_ts")).repartition("series_id", "_bucket")
-    w = Window.partitionBy("series_id", "_bucket", "reading_ts").orderBy(
-        F.col("ingested_at").desc(), F.col("reading_id").desc()
-    )
-    cur = src.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    src = readings.withColumn("_bucket", time_bucket("reading_ts"))
+    cur = src.groupBy("series_id", "_bucket", "reading_ts").agg(*winner_columns(False)[:1])
     cur = cur.select("series_id", "reading_ts", nan_to_null("load_mw").alias("load_mw"), "_bucket")
     if floors is not None:
         cur = cur.join(floors.select("series_id", "floor_mw"), "series_id", "left")

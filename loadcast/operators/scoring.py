@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.operators.curation import latest_per_key, nan_to_null
+from loadcast.functions.clock import order_key
+from loadcast.operators.curation import nan_to_null
 
 FORECAST_KEY = ("series_id", "target_ts", "model_tag")
 
@@ -18,8 +19,11 @@ def latest_forecasts(forecasts: DataFrame, with_issue_count: bool = False) -> Da
     ``with_issue_count``, also ``n_issues``, the distinct forecast ids of the key."""
     cols = ["forecast_id", *FORECAST_KEY, "issued_at", "predicted_mw"]
     src = forecasts.select(*cols)
-    out = latest_per_key(
-        src, FORECAST_KEY, [F.col("issued_at").desc(), F.col("forecast_id").desc()]
+    rank = order_key("issued_at", "forecast_id")
+    out = src.groupBy(*FORECAST_KEY).agg(
+        F.max_by("forecast_id", rank).alias("forecast_id"),
+        F.max("issued_at").alias("issued_at"),
+        F.max_by("predicted_mw", rank).alias("predicted_mw"),
     )
     out = out.withColumn("predicted_mw", nan_to_null("predicted_mw"))
     if with_issue_count:
