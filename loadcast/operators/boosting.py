@@ -174,31 +174,38 @@ def _best_splits(
     with np.errstate(divide="ignore", invalid="ignore"):
         s_right = gl * gl / (hl + lam) + gr * gr / (hr + lam)
     s_right[~((hl >= mc) & (hr >= mc) & valid_cut)] = -np.inf
-    # Missing values to the left, only where some are missing.
-    has_miss = h_miss > 0
-    if has_miss.any():
-        gl += g_miss
-        hl += h_miss
-        gr -= g_miss
-        hr -= h_miss
-        with np.errstate(divide="ignore", invalid="ignore"):
-            s_left = gl * gl / (hl + lam) + gr * gr / (hr + lam)
-        s_left[~((hl >= mc) & (hr >= mc) & valid_cut & has_miss)] = -np.inf
-    else:
-        s_left = None
-    with np.errstate(divide="ignore", invalid="ignore"):
-        parent = np.nan_to_num(g_tot * g_tot / (h_tot + lam))
+    # Missing values to the left, scored only for (node, feature) pairs that
+    # hold missing values; deep nodes rarely do.
+    nodes_m, feats_m = np.nonzero(h_miss[:, :, 0] > 0)
+    parent = np.nan_to_num(g_tot * g_tot / (h_tot + lam))
     flat_r = s_right.reshape(w, -1)
     best_r = flat_r.argmax(axis=1)
     val_r = flat_r[np.arange(w), best_r]
-    if s_left is not None:
-        flat_l = s_left.reshape(w, -1)
-        best_l = flat_l.argmax(axis=1)
-        val_l = flat_l[np.arange(w), best_l]
+    val_l = np.full(w, -np.inf)
+    best_l = np.zeros(w, dtype=np.int64)
+    if nodes_m.size:
+        gm = g_miss[nodes_m, feats_m]
+        hm = h_miss[nodes_m, feats_m]
+        gl2 = gl[nodes_m, feats_m] + gm
+        hl2 = hl[nodes_m, feats_m] + hm
+        gr2 = gr[nodes_m, feats_m] - gm
+        hr2 = hr[nodes_m, feats_m] - hm
+        with np.errstate(divide="ignore", invalid="ignore"):
+            s_left = gl2 * gl2 / (hl2 + lam) + gr2 * gr2 / (hr2 + lam)
+        s_left[~((hl2 >= mc) & (hr2 >= mc) & valid_cut[0][feats_m])] = -np.inf
+        j_pair = s_left.argmax(axis=1)
+        v_pair = s_left[np.arange(nodes_m.size), j_pair]
+        by_node = np.full((w, g_hist.shape[1]), -np.inf)
+        by_node[nodes_m, feats_m] = v_pair
+        j_node = np.zeros((w, g_hist.shape[1]), dtype=np.int64)
+        j_node[nodes_m, feats_m] = j_pair
+        f_l = by_node.argmax(axis=1)
+        val_l = by_node[np.arange(w), f_l]
+        best_l = f_l * s_right.shape[2] + j_node[np.arange(w), f_l]
     n_cand = s_right.shape[2]
     out = []
     for k in range(w):
-        use_left = s_left is not None and val_l[k] > val_r[k]
+        use_left = val_l[k] > val_r[k]
         best, val = (best_l[k], val_l[k]) if use_left else (best_r[k], val_r[k])
         gain = val - parent[k]
         if not np.isfinite(val) or gain <= 1e-12 * max(1.0, parent[k]):
