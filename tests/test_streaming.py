@@ -87,3 +87,21 @@ def test_batch_csv_ingest_writes_parsed_rows_and_quarantine(spark, data_root, sc
     skipped = csv_exports.classify_lines(tables.csv_lines(spark, data_dir)).filter(F.col("status") == "skip").count()
     assert len(parsed) + len(quarantine) + skipped == lines
     assert set(quarantine.reason) <= {"fields", "timestamp", "value"}
+
+
+def test_export_files_are_read_as_numbered_lines(spark, scratch):
+    # Made-up export file for the test, with a byte-order mark, a carriage
+    # return, a quoted value with a thousands comma and a junk line.
+    text = "﻿Datetime,ABC_MW\r\n2018-01-01 00:00:00,\"1,234.5\"\n01-02-2018 05:00,7\nnot a line\n"
+    folder = f"{scratch}/exports"
+    os.makedirs(folder)
+    with open(f"{folder}/abc-sub-000001-h_2018_001.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    lines = csv_exports.read_export_lines(spark, folder)
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4]
+    classified = {r.line_no: r for r in csv_exports.classify_lines(lines).collect()}
+    assert classified[1].status == "skip"
+    assert classified[2].status == "ok" and classified[2].load_mw == 1234.5
+    assert classified[2].series_code == "ABC-SUB-000001-H"
+    assert classified[3].reading_ts.month == 1 and classified[3].reading_ts.day == 2 and classified[3].reading_ts.hour == 5
+    assert classified[4].status == "fields"
