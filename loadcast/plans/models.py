@@ -107,6 +107,18 @@ def holdout_test_rmse(scored: DataFrame) -> DataFrame:
     )
 
 
+def holdout_worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten 2018 days the calendar holdout model missed by the most, per series."""
+    top = holdout_extreme_days(holdout_forecast_calendar(spark, data_dir), worst=True)
+    return top.select("series_id", F.col("rank").cast("int"), "date", "mae", F.col("n_pairs").alias("n"))
+
+
+def holdout_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten 2018 days the calendar holdout model forecast best, per series."""
+    top = holdout_extreme_days(holdout_forecast_calendar(spark, data_dir), worst=False)
+    return top.select("series_id", F.col("rank").cast("int"), "date", "mae", F.col("n_pairs").alias("n"))
+
+
 def holdout_skill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of the calendar holdout model per series against the training mean."""
     return holdout_test_rmse(holdout_forecast_calendar(spark, data_dir))

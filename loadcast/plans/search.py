@@ -36,9 +36,15 @@ def condition(salary_op: str, bound: int, prefix: str, max_age: int = 40) -> Col
     return (F.col("age") < max_age) & s & F.col("job").startswith(prefix)
 
 
+def with_mask(df: DataFrame, expression: str, name: str = "matches") -> DataFrame:
+    """Evaluate a Spark SQL boolean expression string into a mask column."""
+    return df.withColumn(name, F.expr(expression))
+
+
 def filter_expression(df: DataFrame, expression: str) -> DataFrame:
-    """Rows for which a Spark SQL boolean expression string holds."""
-    return df.filter(F.expr(expression))
+    """Rows for which a Spark SQL boolean expression string holds (a NULL
+    result, from a NULL in a tested column, does not)."""
+    return with_mask(df, expression, "_mask").filter(F.col("_mask")).drop("_mask")
 
 
 def people_condition_search(spark: SparkSession, data_dir: str) -> DataFrame:
