@@ -377,13 +377,22 @@ WHERE position >= 100 AND position < 200
 
 
 def first_last_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first and last five curated rows of every series, flagged."""
-    pos = common.curated_positioned(spark, data_dir, count_name="n")
-    head = F.col("position") < 5
-    tail = F.col("position") >= F.col("n") - 5
-    return pos.filter(head | tail).select(
-        "series_id", "reading_ts", "load_mw", head.alias("is_head"), tail.alias("is_tail")
+    """The first and last five curated rows of every series, flagged.
+
+    Two top-5 windows (earliest, latest); Spark keeps only five rows per
+    series and map task before shuffling, so the job never moves whole series.
+    """
+    c = common.curated(spark, data_dir)
+    head = rank_within(c, ["series_id"], [F.col("reading_ts").asc()], 5).select(
+        "series_id", "reading_ts", "load_mw", F.lit(True).alias("is_head"), F.lit(False).alias("is_tail")
+    )
+    tail = rank_within(c, ["series_id"], [F.col("reading_ts").desc()], 5).select(
+        "series_id", "reading_ts", "load_mw", F.lit(False).alias("is_head"), F.lit(True).alias("is_tail")
+    )
+    both = head.unionByName(tail).groupBy("series_id", "reading_ts").agg(
+        F.first("load_mw").alias("load_mw"), F.max("is_head").alias("is_head"), F.max("is_tail").alias("is_tail")
     )
+    return both.select("series_id", "reading_ts", "load_mw", "is_head", "is_tail")
 
 
 FIRST_LAST_ROWS_SQL = (
