@@ -2,9 +2,10 @@
 learning curves, early stopping, importances and saved models.
 
 Every model is per series (or per series and fold) and trained by the grouped
-map in ``loadcast.operators.boosting``. Feature tables are built by Spark
-before training; the model's node table is checkpointed so each job trains
-once.
+map in ``loadcast.operators.boosting``. Feature tables are built by Spark and
+checkpointed into the shared folder before training, since both training and
+prediction read them; the model's node table is checkpointed too, so each job
+builds its features once and trains once.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from loadcast.operators.boosting import BoostParams
 from loadcast.operators.profile import rank_within
 from loadcast.operators.splits import expanding_folds as assign_folds
 from loadcast.plans import common, features, splits
-from loadcast.session import work_path
+from loadcast.session import cut_lineage, work_path
 from loadcast.sources import csv_exports
 
 KEYS = ["series_id"]
@@ -65,7 +66,7 @@ def lag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(rows, model) of the calendar holdout forecast on hourly series."""
-    rows = calendar_rows(spark, data_dir)
+    rows = cut_lineage(calendar_rows(spark, data_dir))
     model = boosting.fit(rows, KEYS, CALENDAR_MODEL, "load_mw", HOLDOUT, "reading_ts", role="role")
     return rows, model
 
@@ -154,7 +155,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_days_holdout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ten 2018 days a small calendar-feature tree model missed by the most, per series."""
-    rows = calendar_rows(spark, data_dir, hourly=False)
+    rows = cut_lineage(calendar_rows(spark, data_dir, hourly=False))
     model = boosting.fit(rows, KEYS, CALENDAR_MODEL, "load_mw", SMALL, "reading_ts", role="role")
     test = boosting.predict(rows.filter(F.col("role") == "test"), model, KEYS, CALENDAR_MODEL)
     daily = scoring.daily_abs_error(test, KEYS, "reading_ts", "load_mw", "prediction")
@@ -183,7 +184,7 @@ def fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_time_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE per fold of the calendar and yearly-lag model, and the mean over folds."""
-    folds = fold_rows(spark, data_dir).withColumn("fold", F.col("fold").cast("int"))
+    folds = cut_lineage(fold_rows(spark, data_dir).withColumn("fold", F.col("fold").cast("int")))
     keys = [*KEYS, "fold"]
     model = boosting.fit(folds, keys, LAG_MODEL, "load_mw", HOLDOUT, "reading_ts", role="role")
     summary = boosting.stopping_summary(model, keys)
@@ -200,7 +201,7 @@ def backtest_time_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row predictions of every fold's model, gathered with a fold column."""
-    folds = fold_rows(spark, data_dir).withColumn("fold", F.col("fold").cast("int"))
+    folds = cut_lineage(fold_rows(spark, data_dir).withColumn("fold", F.col("fold").cast("int")))
     keys = [*KEYS, "fold"]
     model = boosting.fit(folds, keys, LAG_MODEL, "load_mw", HOLDOUT, "reading_ts", role="role")
     test = folds.filter(F.col("role") == "test").select(*keys, "reading_ts", "load_mw", *LAG_MODEL)
@@ -212,7 +213,7 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(rows, model): 500 rounds on every clean row with calendar and yearly-lag features."""
-    rows = lag_rows(spark, data_dir)
+    rows = cut_lineage(lag_rows(spark, data_dir))
     model = boosting.fit(rows, KEYS, LAG_MODEL, "load_mw", FINAL, "reading_ts")
     return rows, model
 
@@ -226,7 +227,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_with_missing_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model trained on every clean row although yearly lags are often missing."""
-    rows = lag_rows(spark, data_dir)
+    rows = cut_lineage(lag_rows(spark, data_dir))
     model = boosting.fit(rows, KEYS, LAG_MODEL, "load_mw", MISSING_LAGS, "reading_ts")
     missing = sum(F.col(c).isNull().cast("int") for c in LAG_FEATURES)
     scored = boosting.predict(rows.select(*KEYS, "reading_ts", *LAG_MODEL), model, KEYS, LAG_MODEL)
@@ -316,7 +317,7 @@ def rolling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = rolling_rows(spark, data_dir)
+    rows = cut_lineage(rolling_rows(spark, data_dir))
     model = boosting.fit(
         rows, KEYS, features.ROLLING_MODEL_FEATURES, "load_mw", ROLLING, "reading_ts", role="role"
     )
