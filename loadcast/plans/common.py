@@ -9,7 +9,7 @@ from loadcast.functions.clock import step_seconds
 from loadcast.operators import curation
 from loadcast.sources import tables
 
-# SQL fragments used by the reference queries: the curated series and the
+# SQL fragments shared by the plain-SQL statements of job results: the curated series and the
 # clean rows, as DuckDB views over the tables.
 CURATED_SQL = """
 curated AS (
