@@ -172,3 +172,32 @@ def test_expanding_fold_positions(spark):
     got = {(r.fold, r.role): (r.lo, r.hi) for r in ranges.collect()}
     assert got[(0, "train")] == (0, 101527) and got[(0, "test")] == (101551, 110311)
     assert got[(4, "train")] == (0, 136567) and got[(4, "test")] == (136591, 145351)
+
+
+def test_approximate_quartiles_are_within_rank_tolerance(spark, data_root):
+    import os
+
+    import numpy as np
+
+    from loadcast.plans import profiles
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    approx = profiles.approx_box_stats_by_hour(spark, data_dir).toPandas()
+    exact = profiles.box_stats_by_hour(spark, data_dir).toPandas()
+    from loadcast.plans import common
+
+    values = common.curated(spark, data_dir).toPandas()
+    values = values[values.load_mw.notna()]
+    values["hour"] = values.reading_ts.dt.hour
+    assert len(approx) == len(exact)
+    for _, row in approx.iterrows():
+        v = np.sort(values[(values.series_id == row.series_id) & (values.hour == row.hour)].load_mw.to_numpy())
+        n = len(v)
+        assert row.n == n
+        for p, q in ((0.25, row["q1"]), (0.5, row["median"]), (0.75, row["q3"])):
+            ranks = np.flatnonzero(v == q)
+            assert ranks.size and np.min(np.abs(ranks + 1 - p * n)) <= 0.01 * n + 1
+        lo, hi = row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1)
+        inside = v[(v >= lo) & (v <= hi)]
+        assert row.whisker_low == inside.min() and row.whisker_high == inside.max()
+        assert row.n_outliers == n - inside.size
