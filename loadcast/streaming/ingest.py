@@ -5,8 +5,9 @@ checkpoint folder, and write through ``foreachBatch`` in ways that are safe to
 replay: a batch that is re-run after a failure produces the same files or the
 same rows again, never extra ones.
 
-* CSV exports: each micro-batch is parsed with the batch rules and written to
-  a folder named by its batch id (overwritten on replay).
+* CSV exports: each micro-batch is parsed with the batch rules and written,
+  accepted rows and quarantine together, to a folder named by its batch id
+  (overwritten on replay).
 * Curated readings: a streaming aggregation keeps, per (series, time), the
   winning delivery and the delivery count in Spark's state store. No
   watermark is set, so a delivery of any lateness still updates its key. Each
@@ -57,16 +58,21 @@ def _run(writer, available_now: bool = True):
 def csv_ingest_stream(
     lines: DataFrame, out_dir: str, available_now: bool = True
 ):
-    """Parse a stream of CSV export lines into ``out_dir/parsed`` and
-    ``out_dir/quarantine``; progress is kept in ``out_dir/_progress``."""
+    """Parse a stream of CSV export lines into ``out_dir/lines``, one folder per
+    micro-batch holding the ``parsed`` and ``quarantine`` outcomes; progress is
+    kept in ``out_dir/_progress``. A replayed batch overwrites its own folder."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = csv_exports.classify_lines(batch).persist()
-        accepted = csv_exports.accepted_rows(classified)
-        rejected = csv_exports.rejected_lines(classified)
-        accepted.write.mode("overwrite").parquet(f"{out_dir}/parsed/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        classified.unpersist()
+        classified = csv_exports.classify_lines(batch).filter(F.col("status") != "skip")
+        rows = classified.select(
+            *csv_exports.PARSED_SCHEMA.fieldNames(),
+            "line",
+            F.when(F.col("status") != "ok", F.col("status")).alias("reason"),
+            F.when(F.col("status") == "ok", "parsed").otherwise("quarantine").alias("outcome"),
+        )
+        rows.write.mode("overwrite").partitionBy("outcome").parquet(
+            f"{out_dir}/lines/batch_id={batch_id}"
+        )
 
     writer = lines.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", f"{out_dir}/_progress"
@@ -75,11 +81,15 @@ def csv_ingest_stream(
 
 
 def read_parsed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/parsed").drop("batch_id")
+    """Accepted rows of every processed batch."""
+    rows = spark.read.parquet(f"{out_dir}/lines").filter(F.col("outcome") == "parsed")
+    return rows.select(*csv_exports.PARSED_SCHEMA.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id")
+    """Rejected lines of every processed batch, with the reason."""
+    rows = spark.read.parquet(f"{out_dir}/lines").filter(F.col("outcome") == "quarantine")
+    return rows.select("file_name", "line_no", "line", "reason")
 
 
 # ---------------------------------------------------------------- readings
