@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.operators.curation import nan_to_null
+from loadcast.functions.clock import order_key
+from loadcast.operators.curation import nan_to_null, winner_columns
 from loadcast.sources import csv_exports, store
 
 READING_KEY = ["series_id", "reading_ts"]
@@ -97,16 +98,13 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def curated_stream(readings: DataFrame, table_path: str, progress: str, available_now: bool = True):
     """Maintain the curated table at ``table_path`` from a stream of deliveries."""
-    winners = readings.groupBy(*READING_KEY).agg(
-        F.max(F.struct("ingested_at", "reading_id", "load_mw")).alias("w"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
+    winners = readings.groupBy(*READING_KEY).agg(*winner_columns(with_counts=True))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             *READING_KEY,
-            nan_to_null("w.load_mw").alias("load_mw"),
-            F.col("w.ingested_at").alias("ingested_at"),
+            nan_to_null("load_mw").alias("load_mw"),
+            "ingested_at",
             "n_rows",
             store.month_of("reading_ts").alias(store.PARTITION),
         )
@@ -144,14 +142,14 @@ def forecast_monitor_stream(
     forecasts stream in. ``actuals_path`` holds (series_id, reading_ts,
     load_mw) of curated actuals, written beforehand."""
     latest = forecasts.groupBy(*FORECAST_KEY).agg(
-        F.max(F.struct("issued_at", "forecast_id", "predicted_mw")).alias("w")
+        F.max_by("predicted_mw", order_key("issued_at", "forecast_id")).alias("predicted_mw")
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(
             *FORECAST_KEY,
-            nan_to_null("w.predicted_mw").alias("predicted_mw"),
+            nan_to_null("predicted_mw").alias("predicted_mw"),
             F.to_date("target_ts").alias("date"),
             store.month_of("target_ts").alias(store.PARTITION),
         )
