@@ -134,3 +134,14 @@ def over_row_blocks(
     ).drop("_copy")
     w = Window.partitionBy(*keys, "_block").orderBy(position)
     return base.withColumns(columns(w)).filter(~F.col("_context")).drop("_block", "_context")
+
+
+def take_positions(
+    positioned: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    position: str = "position",
+) -> DataFrame:
+    """Rows whose (keys, position) appear in ``wanted``: a left semi join, so
+    each row is kept at most once however often its position is listed."""
+    return positioned.join(wanted.select(*keys, position), [*list(keys), position], "left_semi")

@@ -201,3 +201,14 @@ def test_approximate_quartiles_are_within_rank_tolerance(spark, data_root):
         inside = v[(v >= lo) & (v <= hi)]
         assert row.whisker_low == inside.min() and row.whisker_high == inside.max()
         assert row.n_outliers == n - inside.size
+
+
+def test_take_rows_by_a_set_of_positions(spark):
+    from loadcast.operators.positions import take_positions
+
+    rows = [(s, hours(h), float(h)) for s in (1, 2) for h in range(0, 40, 3)]
+    df = spark.createDataFrame(rows, "series_id long, ts timestamp_ntz, y double")
+    pos = with_positions(df, ["series_id"], "ts", bucket_days=1)
+    wanted = spark.createDataFrame([(1, 0), (1, 5), (1, 5), (2, 12), (2, 99)], "series_id long, position long")
+    got = sorted((r.series_id, r.position, r.y) for r in take_positions(pos, wanted, ["series_id"]).collect())
+    assert got == [(1, 0, 0.0), (1, 5, 15.0), (2, 12, 36.0)]
