@@ -21,8 +21,18 @@ _PLAIN = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 def _plain(text: bytes) -> bytes:
-    """A-Z lower-cased and white space as spaces, byte for byte, so offsets stay those of the text."""
-    return text.lower().translate(_PLAIN)
+    """Lower-cased, white space as spaces; the same length as ``text``, so offsets stay those of the text.
+
+    The few letters whose lower case has another length in UTF-8 stay as they are.
+    """
+    lower = text.lower()
+    if not text.isascii():
+        letters = text.decode(errors="surrogateescape")
+        lower = letters.lower().encode(errors="surrogateescape")
+        if len(lower) != len(text):
+            size = lambda c: len(c.encode(errors="surrogateescape"))
+            lower = "".join(c.lower() if size(c.lower()) == size(c) else c for c in letters).encode(errors="surrogateescape")
+    return lower.translate(_PLAIN)
 
 
 def _grams(text: bytes) -> np.ndarray:
@@ -132,7 +142,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     """Places where a document holds a benchmark item with at most one edit in ten bytes.
 
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (byte offsets) and
-    ``edits``. Case of A-Z and the kind of white space don't matter. The
+    ``edits``. Case and the kind of white space don't matter. The
     benchmark is read in blocks of ``block_bytes``, each sent to the executors
     and held against all documents, so its size is bounded whatever its length.
     Items under 24 bytes are too short to tell a leak from chance and match

@@ -33,7 +33,7 @@ def _place(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_file(folder: str, parts: Iterable) -> str:
-    """Write buffers to a new file in ``folder`` and return its path.
+    """Write buffers to a new file in ``folder``, as they come, and return its path.
 
     Every attempt of a task has a file of its own; readers take the paths that
     successful attempts returned, so retried tasks do no harm.
