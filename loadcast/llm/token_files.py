@@ -18,6 +18,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -38,45 +39,48 @@ CACHED_WORDS = 500_000
 MANIFEST = "path string, first_doc long, n_docs long, n_ids long"
 
 
-class WordEncoder:
+def _byte_letters() -> dict[int, str]:
+    """Byte-level tokenizers write each byte as a letter: printable Latin-1 as itself, the rest from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+class WordEncoder(dict):
     """Ids of whole texts by a tokenizer that never joins words across white space.
 
-    Words repeat, so each is encoded once and remembered as bytes. A closing
-    comma or full stop is a token of its own, and plain lower-case words need no
-    normalisation, so those go straight to the tokenizer's model.
+    Words repeat, so each is encoded once and kept here, word by word, as bytes. A
+    closing comma or full stop is a token of its own, and words of letters alone
+    need no splitting, so those go straight to the tokenizer's model.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.words: dict[str, bytes] = {}
-
-    def _bytes(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        plain = word.lower() if word.isascii() else word
-        if plain[-1] in ",." and plain[:-1].isalpha():
-            return self._known(plain[:-1]) + self._known(plain[-1])
-        if plain.isascii() and plain.isalpha():
-            return self._bytes([t.id for t in self.tokenizer.model.tokenize(plain)])
-        return self._bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
-
-    def _known(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            ids = self.words[word] = self._word(word)
+        self.letters = _byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1] in ",." and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):  # capital sigma has two lower cases
+            plain = word.lower()
+            if plain != word:
+                ids = self[plain]
+            else:
+                letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+                ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], f"<u{self.width}").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
+        if len(self) > CACHED_WORDS:
+            self.clear()
         # str.split also cuts at four separator controls, which are no white space to the tokenizer.
         odd = any(c in text for c in "\x1c\x1d\x1e\x1f")
         words = re.findall(r"(?:\S|[\x1c-\x1f])+", text) if odd else text.split()
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        for word in set(words).difference(self.words):
-            self._known(word)
-        return b"".join([self.words[w] for w in words])
+        return b"".join(map(self.__getitem__, words))
 
 
 def _encoder(path: str) -> WordEncoder:
