@@ -70,7 +70,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram_words: i
 
     # Suffixes with equal leading grams match; copies with equal surroundings collapse to one.
     shared = kept.groupBy("gram").agg(F.min("doc_id").alias("d"), F.max("doc_id").alias("e"), (F.min("around") != F.max("around")).alias("mixed"))
-    matched = stored(kept.join(shared.where("d < e").select("gram", "mixed"), "gram").drop("gram"), "matches")
+    # Stored, so that the join deals out both sides itself and can split a passage that very many documents share.
+    shared = stored(shared.where("d < e").select("gram", "mixed"), "grams")
+    matched = stored(kept.join(shared, "gram").drop("gram"), "matches")
     places = stored(matched.groupBy("around").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first("mixed").alias("mixed")), "places")
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
