@@ -213,8 +213,8 @@ class Scorer:
             out[low:high] = dense[numbers[low:high] - first]
         return out
 
-    def score(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Per text: tokens, known tokens, add-half word score, and the model's log10 probability."""
+    def by_token(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Where each text starts, and per token: whether it is known, its add-half score, and its log10 probability."""
         hashes, starts = _tokens(texts)
         distinct, place = np.unique(hashes, return_inverse=True)
         number, count = self.words.find(distinct)
@@ -239,9 +239,13 @@ class Scorer:
         pair = self.pairs.find(keys)[1][at]
         pair[(number[place] < 0) | (times[row] == 0)] = 0
         direct = np.divide(np.maximum(pair - self.cuts[np.minimum(pair, 3)], 0), times[row], out=np.zeros(len(row)), where=times[row] > 0)
-        scores = np.log10(direct + share[row] * follow[place])
+        return starts, count[place] > 0, base[place], np.log10(direct + share[row] * follow[place])
+
+    def score(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Per text: tokens, known tokens, add-half word score, and the model's log10 probability."""
+        starts, known, base, scores = self.by_token(texts)
         total = lambda x: np.add.reduceat(x, starts)
-        return total(np.ones(len(place), np.int64)), total((count[place] > 0).astype(np.int64)), total(base[place]), total(scores)
+        return total(np.ones(len(known), np.int64)), total(known.astype(np.int64)), total(base), total(scores)
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:

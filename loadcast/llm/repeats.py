@@ -25,7 +25,7 @@ GRAM_WORDS = 8
 
 
 def _suffixes(text: bytes, min_words: int, gram_words: int) -> tuple[np.ndarray, ...] | None:
-    """Word hashes; per stretch its selected position; and of the positions kept: place, gram, surroundings.
+    """Word hashes; per stretch its selected position; and of the positions kept: place, gram, surroundings, reach.
 
     The surroundings are all words that a stretch around the position can hold,
     with their hash, so equal surroundings need no word-by-word comparison.
@@ -41,7 +41,9 @@ def _suffixes(text: bytes, min_words: int, gram_words: int) -> tuple[np.ndarray,
     kept = np.unique(chosen)
     low, high = np.maximum(kept - reach, 0), np.minimum(kept + min_words, n)
     around = span_hashes(words, low, high) ^ mix((kept - low) * 2 * min_words + high - kept)
-    return words, chosen, kept, grams[kept], around, low, high
+    # The stretches that select this position, from the first word to the last.
+    first, last = np.searchsorted(chosen, kept), np.searchsorted(chosen, kept, side="right") - 1
+    return words, chosen, kept, grams[kept], around, first, last + min_words
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
@@ -94,13 +96,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram_words: i
     spread = stretches.groupBy("stretch").agg(F.min("first_doc").alias("origin"), F.max("last_doc").alias("end_doc")).where("origin < end_doc")
     early = F.col("origin") < F.col("first_doc")
     extended = stretches.join(spread, "stretch").groupBy("around").agg(
-        F.min("shift").alias("any_low"), F.max("shift").alias("any_high"),
+        F.min(F.when(~early, F.col("shift"))).alias("own_low"), F.max(F.when(~early, F.col("shift"))).alias("own_high"),
         F.min(F.when(early, F.col("shift"))).alias("early_low"), F.max(F.when(early, F.col("shift"))).alias("early_high"),
         F.min("origin").alias("origin"),
     )
 
     # Surroundings seen in an earlier document are copied whole; else only the extended part is.
-    seen = matched.drop("mixed").join(places.drop("mixed").join(extended, "around", "left"), "around")
+    seen = matched.drop("mixed").join(places.join(extended, "around", "left"), "around")
     later = F.col("doc_id") > F.col("first_doc")
     source = F.least("first_doc", F.coalesce("origin", "first_doc"))
     whole = lambda test, low, high: F.struct(
@@ -108,7 +110,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram_words: i
         F.when(test, F.col("high")).otherwise(F.col("place") + F.col(high) + min_words).alias("b"),
     )
     copied = seen.select("doc_id", F.lit(True).alias("is_copy"), source.alias("src"), whole(later, "early_low", "early_high").alias("s"))
-    first = seen.where(~later).select("doc_id", F.lit(False).alias("is_copy"), "doc_id", whole(F.col("first_doc") < F.col("last_doc"), "any_low", "any_high"))
+    first = seen.where(~later).select("doc_id", F.lit(False).alias("is_copy"), "doc_id", whole(~F.col("mixed"), "own_low", "own_high"))
     spans = copied.union(first).where("s.a is not null").select("doc_id", "is_copy", "src", "s.a", "s.b").distinct()
     order = Window.partitionBy("doc_id", "is_copy").orderBy("a", "b")
     opens = F.col("a") > F.coalesce(F.max("b").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))

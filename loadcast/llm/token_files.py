@@ -102,7 +102,8 @@ def _dictionary(docs: DataFrame, tokenizer: str) -> bytes:
         yield pa.RecordBatch.from_arrays([pa.array([made], pa.binary())], ["dictionary"])
 
     sample = docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_DOCS).coalesce(1)
-    return bytes(sample.mapInArrow(run, "dictionary binary").first()[0])
+    made = sample.mapInArrow(run, "dictionary binary").first()
+    return bytes(made[0]) if made else bytes(8)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID) -> tuple[DataFrame, bytes]:
