@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # ISO date, ISO date and time, month-first date, day-month-abbreviation-year.
 CUTOFF_DATE_FORMATS = ("yyyy-MM-dd", "MM-dd-yyyy", "dd-MMM-yyyy")
 
-_ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 _MONTH_FIRST_DATETIME = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})$"
 
 

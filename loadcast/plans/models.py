@@ -1,356 +1,15 @@
-"""Model jobs: holdout forecasts, backtests, refits and future forecasts,
-learning curves, early stopping, importances and saved models.
-
-Every model is per series (or per series and fold) and trained by the grouped
-map in ``loadcast.operators.boosting``. Feature tables are built by Spark and
-checkpointed into the shared folder before training, since both training and
-prediction read them; the model's node table is checkpointed too, so each job
-builds its features once and trains once.
-"""
+"""The exact best single split of each daily series."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadcast.functions.calendar import MODEL_CALENDAR_FEATURES, with_calendar
-from loadcast.operators import boosting, lags, scoring
-from loadcast.operators.boosting import BoostParams
+from loadcast.functions.calendar import with_calendar
 from loadcast.operators.profile import rank_within
-from loadcast.operators.splits import expanding_folds as assign_folds
-from loadcast.plans import common, features, splits
-from loadcast.session import cut_lineage, work_path
-from loadcast.sources import csv_exports
+from loadcast.plans import common
 
 KEYS = ["series_id"]
-HOLDOUT_START = "2018-01-01 00:00:00"
-LAG_FEATURES = ("lag1", "lag2", "lag3")
-CALENDAR_MODEL = list(MODEL_CALENDAR_FEATURES)
-LAG_MODEL = [*MODEL_CALENDAR_FEATURES, *LAG_FEATURES]
-
-# Model settings. The holdout and backtest models grow up to 1,000 rounds and
-# stop 50 rounds after the best validation round; the final model trains 500
-# rounds on everything; the rolling-feature model uses deeper trees and a
-# larger step.
-HOLDOUT = BoostParams(rounds=1000, max_depth=3, learning_rate=0.01, patience=50)
-FINAL = BoostParams(rounds=500, max_depth=3, learning_rate=0.01, patience=None)
-ROLLING = BoostParams(rounds=1000, max_depth=6, learning_rate=0.3, patience=50)
-SMALL = BoostParams(rounds=10, max_depth=3, learning_rate=0.3, patience=None)
-MISSING_LAGS = BoostParams(rounds=100, max_depth=3, learning_rate=0.1, patience=None)
-
-FORECAST_HOURLY_STEPS = 8712
-FORECAST_DAILY_STEPS = 363
-FUTURE_STEPS = 168
-
-
-def _holdout_role(ts: str = "reading_ts"):
-    return F.when(F.col(ts) < F.lit(HOLDOUT_START).cast("timestamp_ntz"), "train").otherwise("test")
-
-
-def calendar_rows(spark: SparkSession, data_dir: str, hourly: bool = True) -> DataFrame:
-    """Clean rows with calendar features and the 2018 holdout role."""
-    c = common.clean(spark, data_dir)
-    if hourly:
-        c = common.hourly_only(c, spark, data_dir)
-    return with_calendar(c, "reading_ts", CALENDAR_MODEL).withColumn("role", _holdout_role())
-
-
-def lag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows with calendar features and yearly lags from clean history."""
-    out = lags.self_time_lags(common.clean(spark, data_dir), KEYS, "reading_ts", "load_mw")
-    return with_calendar(out, "reading_ts", CALENDAR_MODEL)
-
-
-# ---------------------------------------------------------------- holdout
-
-
-def holdout_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(rows, model) of the calendar holdout forecast on hourly series."""
-    rows = cut_lineage(calendar_rows(spark, data_dir))
-    model = boosting.fit(rows, KEYS, CALENDAR_MODEL, "load_mw", HOLDOUT, "reading_ts", role="role")
-    return rows, model
-
-
-def scored_holdout(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Every clean row with a prediction on test rows, absolute error and date."""
-    test = rows.filter(F.col("role") == "test")
-    scored = boosting.predict(test, model, KEYS, CALENDAR_MODEL)
-    train = rows.filter(F.col("role") == "train")
-    out = scored.unionByName(train, allowMissingColumns=True)
-    return out.select(
-        "series_id",
-        "reading_ts",
-        "load_mw",
-        (F.col("role") == "test").alias("is_test"),
-        "prediction",
-        F.abs(F.col("load_mw") - F.col("prediction")).alias("error"),
-        F.to_date("reading_ts").alias("date"),
-    )
-
-
-def holdout_forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar-feature forecast of 2018 per hourly series, trained on earlier years."""
-    rows, model = holdout_model(spark, data_dir)
-    return scored_holdout(rows, model)
-
-
-def holdout_test_rmse(scored: DataFrame) -> DataFrame:
-    """Per series of a scored holdout: test RMSE, and the RMSE of predicting
-    the training mean on the same rows."""
-    means = scored.filter(~F.col("is_test")).groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("n_train"), F.avg("load_mw").alias("train_mean")
-    )
-    test = scored.filter(F.col("is_test")).join(means, "series_id")
-    return test.groupBy("series_id", "n_train").agg(
-        F.count(F.lit(1)).alias("n_test"),
-        scoring.rmse("load_mw", "prediction").alias("rmse"),
-        scoring.rmse("load_mw", "train_mean").alias("rmse_train_mean"),
-    )
-
-
-def holdout_worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten 2018 days the calendar holdout model missed by the most, per series."""
-    top = holdout_extreme_days(holdout_forecast_calendar(spark, data_dir), worst=True)
-    return top.select("series_id", F.col("rank").cast("int"), "date", "mae", F.col("n_pairs").alias("n"))
-
-
-def holdout_best_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten 2018 days the calendar holdout model forecast best, per series."""
-    top = holdout_extreme_days(holdout_forecast_calendar(spark, data_dir), worst=False)
-    return top.select("series_id", F.col("rank").cast("int"), "date", "mae", F.col("n_pairs").alias("n"))
-
-
-def holdout_skill_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test RMSE of the calendar holdout model per series against the training mean."""
-    return holdout_test_rmse(holdout_forecast_calendar(spark, data_dir))
-
-
-def holdout_extreme_days(scored: DataFrame, worst: bool, k: int = 10) -> DataFrame:
-    """The k worst (or best) test days per series by mean absolute error."""
-    daily = scoring.daily_abs_error(
-        scored.filter(F.col("is_test")), KEYS, "reading_ts", "load_mw", "prediction"
-    )
-    order = [F.col("mae").desc() if worst else F.col("mae").asc(), F.col("date")]
-    return rank_within(daily, KEYS, order, k)
-
-
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and test RMSE after every round of the calendar holdout model."""
-    _, model = holdout_model(spark, data_dir)
-    c = boosting.curve(model, KEYS)
-    out = c.select(
-        *KEYS,
-        F.explode(
-            F.array(
-                F.struct(F.lit("train").alias("dataset"), F.col("train_rmse").alias("rmse")),
-                F.struct(F.lit("test").alias("dataset"), F.col("valid_rmse").alias("rmse")),
-            )
-        ).alias("d"),
-        "round",
-    )
-    return out.select(*KEYS, "d.dataset", F.col("round").cast("int"), "d.rmse").filter(
-        F.col("rmse").isNotNull()
-    )
-
-
-def worst_days_holdout_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which ten 2018 days a small calendar-feature tree model missed by the most, per series."""
-    rows = cut_lineage(calendar_rows(spark, data_dir, hourly=False))
-    model = boosting.fit(rows, KEYS, CALENDAR_MODEL, "load_mw", SMALL, "reading_ts", role="role")
-    test = boosting.predict(rows.filter(F.col("role") == "test"), model, KEYS, CALENDAR_MODEL)
-    daily = scoring.daily_abs_error(test, KEYS, "reading_ts", "load_mw", "prediction")
-    top = rank_within(daily, KEYS, [F.col("mae").desc(), F.col("date")], 10)
-    return top.select("series_id", F.col("rank").cast("int"), "date", "mae", F.col("n_pairs").alias("n"))
-
-
-def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rounds trained, best round and best validation RMSE of the yearly-lag model."""
-    rows = lag_rows(spark, data_dir).withColumn("role", _holdout_role())
-    model = boosting.fit(rows, KEYS, LAG_MODEL, "load_mw", HOLDOUT, "reading_ts", role="role")
-    return boosting.stopping_summary(model, KEYS)
-
-
-# ---------------------------------------------------------------- backtest
-
-
-def fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows with features, assigned to expanding folds (train or test)."""
-    pos = common.clean_positioned(spark, data_dir, count_name="n")
-    pos = lags.self_time_lags(pos, KEYS, "reading_ts", "load_mw")
-    pos = pos.join(splits.fold_params(spark, data_dir), "series_id")
-    pos = with_calendar(pos, "reading_ts", CALENDAR_MODEL)
-    return assign_folds(pos, "position", "n", "k", "test_size", "gap")
-
-
-def backtest_time_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE per fold of the calendar and yearly-lag model, and the mean over folds."""
-    folds = cut_lineage(fold_rows(spark, data_dir).withColumn("fold", F.col("fold").cast("int")))
-    keys = [*KEYS, "fold"]
-    model = boosting.fit(folds, keys, LAG_MODEL, "load_mw", HOLDOUT, "reading_ts", role="role")
-    summary = boosting.stopping_summary(model, keys)
-    sizes = folds.groupBy(*keys).agg(
-        F.count(F.when(F.col("role") == "train", 1)).alias("n_train"),
-        F.count(F.when(F.col("role") == "test", 1)).alias("n_test"),
-    )
-    out = sizes.join(summary, keys)
-    mean = out.groupBy(*KEYS).agg(F.avg("best_rmse").alias("mean_rmse"))
-    return out.join(mean, KEYS).select(
-        "series_id", "fold", "n_train", "n_test", F.col("best_rmse").alias("rmse"), "best_round", "mean_rmse"
-    )
-
-
-def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-row predictions of every fold's model, gathered with a fold column."""
-    folds = cut_lineage(fold_rows(spark, data_dir).withColumn("fold", F.col("fold").cast("int")))
-    keys = [*KEYS, "fold"]
-    model = boosting.fit(folds, keys, LAG_MODEL, "load_mw", HOLDOUT, "reading_ts", role="role")
-    test = folds.filter(F.col("role") == "test").select(*keys, "reading_ts", "load_mw", *LAG_MODEL)
-    return boosting.predict(test, model, keys, LAG_MODEL).select(*keys, "reading_ts", "load_mw", "prediction")
-
-
-# ---------------------------------------------------------------- final model
-
-
-def final_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(rows, model): 500 rounds on every clean row with calendar and yearly-lag features."""
-    rows = cut_lineage(lag_rows(spark, data_dir))
-    model = boosting.fit(rows, KEYS, LAG_MODEL, "load_mw", FINAL, "reading_ts")
-    return rows, model
-
-
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In-sample predictions of the final model for every clean row."""
-    rows, model = final_model(spark, data_dir)
-    scored = boosting.predict(rows.select(*KEYS, "reading_ts", "load_mw", *LAG_MODEL), model, KEYS, LAG_MODEL)
-    return scored.select("series_id", "reading_ts", "load_mw", "prediction")
-
-
-def train_with_missing_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A model trained on every clean row although yearly lags are often missing."""
-    rows = cut_lineage(lag_rows(spark, data_dir))
-    model = boosting.fit(rows, KEYS, LAG_MODEL, "load_mw", MISSING_LAGS, "reading_ts")
-    missing = sum(F.col(c).isNull().cast("int") for c in LAG_FEATURES)
-    scored = boosting.predict(rows.select(*KEYS, "reading_ts", *LAG_MODEL), model, KEYS, LAG_MODEL)
-    return scored.select("series_id", "reading_ts", missing.cast("int").alias("n_missing_lags"), "prediction")
-
-
-def feature_importance_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average-gain importance of the final model's nine features, per series."""
-    _, model = final_model(spark, data_dir)
-    return boosting.gain_importance(model, KEYS, LAG_MODEL)
-
-
-def feature_importance_split_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of splits on each of the final model's nine features, per series."""
-    _, model = final_model(spark, data_dir)
-    return boosting.split_counts(model, KEYS, LAG_MODEL)
-
-
-def future_rows(spark: SparkSession, data_dir: str, horizon) -> DataFrame:
-    """Future rows after each series' last curated reading with model features."""
-    steps = common.series_steps(spark, data_dir)
-    out = features.future_features(
-        common.clean(spark, data_dir), common.curated(spark, data_dir), steps, horizon
-    )
-    return out.select("series_id", "ts", "is_future", *LAG_MODEL)
-
-
-def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the final models before and after a save and reload."""
-    _, model = final_model(spark, data_dir)
-    path = work_path(spark, "models", "final")
-    boosting.save(model, path)
-    reloaded = boosting.load(spark, path)
-    rows = future_rows(spark, data_dir, FUTURE_STEPS)
-    fitted = boosting.predict(rows, model, KEYS, LAG_MODEL, output="pred_fitted")
-    again = boosting.predict(rows.select(*KEYS, "ts", *LAG_MODEL), reloaded, KEYS, LAG_MODEL, output="pred_reloaded")
-    return fitted.join(again.select(*KEYS, "ts", "pred_reloaded"), [*KEYS, "ts"]).select(
-        "series_id", "ts", "pred_fitted", "pred_reloaded"
-    )
-
-
-def future_forecast_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit on all history and forecast the next 363 days per series.
-
-    Writes the forecast as a CSV folder and the models as Parquet under the
-    session's shared folder, reloads the models and checks that they predict
-    the same values; returns the forecast.
-    """
-    _, model = final_model(spark, data_dir)
-    steps = common.series_steps(spark, data_dir).withColumn(
-        "horizon",
-        F.when(F.col("resolution") == "daily", F.lit(FORECAST_DAILY_STEPS)).otherwise(
-            F.lit(FORECAST_HOURLY_STEPS)
-        ),
-    )
-    fut = features.future_features(
-        common.clean(spark, data_dir), common.curated(spark, data_dir), steps, "horizon"
-    ).select("series_id", "ts", "is_future", *LAG_MODEL)
-    fut = fut.join(model.filter((F.col("kind") == "node") & (F.col("tree") == 0)).select(*KEYS), KEYS, "left_semi")
-    forecast = boosting.predict(fut, model, KEYS, LAG_MODEL, output="pred")
-    model_path = work_path(spark, "models", "refit")
-    boosting.save(model, model_path)
-    forecast_path = work_path(spark, "forecasts", "refit")
-    csv_exports.write_csv(forecast, forecast_path)
-    written = csv_exports.read_csv(spark, forecast_path, forecast.schema)
-    again = boosting.predict(
-        written.drop("pred"), boosting.load(spark, model_path), KEYS, LAG_MODEL, output="pred_again"
-    )
-    check = written.join(again.select(*KEYS, "ts", "pred_again"), [*KEYS, "ts"]).filter(
-        ~F.col("pred").eqNullSafe(F.col("pred_again"))
-    )
-    if check.limit(1).count():
-        raise RuntimeError("reloaded models do not reproduce the written forecast")
-    return written.select("series_id", "ts", "is_future", *LAG_MODEL, "pred")
-
-
-# ---------------------------------------------------------------- rolling model
-
-
-def rolling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated non-null rows with the 22 rolling features built separately
-    within train (up to 2018-01-01 00:00 inclusive) and within test."""
-    c = common.curated(spark, data_dir).filter(F.col("load_mw").isNotNull())
-    cutoff = F.lit(HOLDOUT_START).cast("timestamp_ntz")
-    c = c.withColumn("role", F.when(F.col("reading_ts") <= cutoff, "train").otherwise("test"))
-    return features.rolling_matrix(c, keys=("series_id", "role"))
-
-
-def rolling_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = cut_lineage(rolling_rows(spark, data_dir))
-    model = boosting.fit(
-        rows, KEYS, features.ROLLING_MODEL_FEATURES, "load_mw", ROLLING, "reading_ts", role="role"
-    )
-    return rows, model
-
-
-def rolling_feature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling-feature model: test predictions recombined with training rows."""
-    rows, model = rolling_model(spark, data_dir)
-    feats = list(features.ROLLING_MODEL_FEATURES)
-    test = boosting.predict(rows.filter(F.col("role") == "test"), model, KEYS, feats)
-    out = test.unionByName(rows.filter(F.col("role") == "train"), allowMissingColumns=True)
-    return out.select("series_id", "reading_ts", "load_mw", "role", "prediction")
-
-
-def rolling_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MSE, RMSE, MAE and MAPE of the rolling-feature model's test rows (zero
-    actuals skipped and counted)."""
-    test = rolling_feature_forecast(spark, data_dir).filter(F.col("role") == "test")
-    return scoring.error_metrics(test, KEYS, "load_mw", "prediction")
-
-
-def top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most important rolling-model features per series by gain."""
-    _, model = rolling_model(spark, data_dir)
-    imp = boosting.gain_importance(model, KEYS, features.ROLLING_MODEL_FEATURES)
-    top = rank_within(imp, KEYS, [F.col("importance").desc(), F.col("feature")], 10)
-    return top.select("series_id", F.col("rank").cast("int"), "feature", "importance")
-
-
-# ---------------------------------------------------------------- single split
-
-
 SPLIT_FEATURES = ("month", "dayofweek")
 
 
@@ -388,6 +47,9 @@ def single_split_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     ).filter(F.col("nl") < F.col("nt"))
     nr, sr, ssr = F.col("nt") - F.col("nl"), F.col("st") - F.col("sl"), F.col("sst") - F.col("ssl")
     sse = (F.col("ssl") - F.col("sl") ** 2 / F.col("nl")) + (ssr - sr**2 / nr)
+    # Sums of squares carry rounding noise, so true ties are found relative to the whole deviation.
+    total = F.col("sst") - F.col("st") ** 2 / F.col("nt")
+    sse = F.when(total > 1e-9 * F.col("sst"), F.round(sse / total, 9)).otherwise(0.0)
     cand = cand.withColumns({"sse": sse, "nr": nr, "sr": sr, "_order": order[F.col("feature")]})
     best = rank_within(cand, KEYS, [F.col("sse"), F.col("_order"), F.col("t")], 1)
     sides = F.array(

@@ -32,12 +32,5 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_forecast_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean absolute error per series and model, kept current as forecasts stream in."""
     base = work_path(spark, "streams", "monitor")
-    common.curated(spark, data_dir).write.parquet(f"{base}/actuals")
-    ingest.forecast_monitor_stream(
-        ingest.table_stream(spark, data_dir, "forecast_submissions"),
-        f"{base}/actuals",
-        f"{base}/latest",
-        f"{base}/daily",
-        f"{base}/_progress",
-    )
-    return ingest.read_daily_errors(spark, f"{base}/daily")
+    ingest.forecast_monitor_stream(ingest.table_stream(spark, data_dir, "forecast_submissions"), f"{base}/latest", f"{base}/_progress")
+    return ingest.read_daily_errors(spark, f"{base}/latest", common.curated(spark, data_dir))

@@ -1,23 +1,14 @@
-"""Parquet tables that are written once and then upserted.
-
-Tables are partitioned by a coarse time column (``month``). An upsert rewrites
-only the partitions its rows touch, using dynamic partition overwrite, so a
-merge of recent revisions never rewrites the whole history. The rows to write
-are checkpointed first, which cuts their lineage from the table being
-overwritten.
-"""
+"""Parquet tables: partitioned by month when written once, or added to batch by batch."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.session import cut_lineage
-
 PARTITION = "month"
+BATCH = "batch"
 
 
 def month_of(ts: str | Column) -> Column:
@@ -26,14 +17,6 @@ def month_of(ts: str | Column) -> Column:
     return F.date_format(t, "yyyy-MM")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def clustered(df: DataFrame, sort: Sequence[str] = ()) -> DataFrame:
     """Range-partition rows by month and the sort keys, sorted within tasks.
 
@@ -57,27 +40,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_rows(
-    spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str], sort: Sequence[str] = ()
-) -> None:
-    """Upsert: give every key of ``rows`` exactly the values in ``rows``.
+def write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Add ``rows`` to a table of batches.
 
-    Replacing whole rows makes the operation idempotent: applying the same
-    rows twice leaves the table unchanged. Only partitions that hold a key of
-    ``rows`` are rewritten.
+    A batch has a folder of its own, so nothing that is already stored is read or
+    touched, and a batch that runs again after a failure replaces itself.
+    Readers combine the batches by key.
     """
-    keys = list(keys)
-    if not exists(spark, path):
-        write_table(rows, path, sort)
-        return
-    current = read_table(spark, path)
-    touched = rows.select(PARTITION).distinct()
-    old = current.join(touched, PARTITION, "left_semi")
-    kept = old.join(rows.select(*keys), keys, "left_anti")
-    merged = cut_lineage(clustered(kept.unionByName(rows.select(*current.columns)), sort))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of all batches, with their number in the column ``batch``."""
+    return spark.read.parquet(path)

@@ -8,13 +8,11 @@ same rows again, never extra ones.
 * CSV exports: each micro-batch is parsed with the batch rules and written,
   accepted rows and quarantine together, to a folder named by its batch id
   (overwritten on replay).
-* Curated readings: a streaming aggregation keeps, per (series, time), the
-  winning delivery and the delivery count in Spark's state store. No
-  watermark is set, so a delivery of any lateness still updates its key. Each
-  batch replaces the updated keys' rows in a month-partitioned table; since the
-  rows carry absolute values, replacing them twice changes nothing.
-* Forecast error monitor: the same pattern keeps the latest issue per target,
-  then recomputes the daily error of exactly the days whose forecasts changed.
+* Curated readings: each micro-batch is reduced to the winning delivery and the
+  delivery count per (series, time) and stored by itself; readers combine the
+  batches, so a delivery of any lateness counts and no state is kept.
+* Forecast error monitor: the latest issue per target is kept in the same way,
+  and the daily errors are computed when they are read.
 """
 
 from __future__ import annotations
@@ -28,7 +26,6 @@ from loadcast.sources import csv_exports, store
 
 READING_KEY = ["series_id", "reading_ts"]
 FORECAST_KEY = ["series_id", "target_ts", "model_tag"]
-DAILY_KEY = ["series_id", "model_tag", "date"]
 
 
 def table_stream(
@@ -96,33 +93,27 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- readings
 
 
-def curated_stream(readings: DataFrame, table_path: str, progress: str, available_now: bool = True):
-    """Maintain the curated table at ``table_path`` from a stream of deliveries."""
-    winners = readings.groupBy(*READING_KEY).agg(*winner_columns(with_counts=True))
+def _batches(stream: DataFrame, combine, path: str, progress: str, available_now: bool):
+    """Store what ``combine`` makes of each micro-batch; a replayed batch replaces itself.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            *READING_KEY,
-            nan_to_null("load_mw").alias("load_mw"),
-            "ingested_at",
-            "n_rows",
-            store.month_of("reading_ts").alias(store.PARTITION),
-        )
-        store.replace_rows(batch.sparkSession, table_path, rows, READING_KEY, sort=READING_KEY)
+    A batch reads its own rows only, so its cost does not grow with history.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, number: store.write_batch(combine(batch), path, number))
+    return _run(writer.option("checkpointLocation", progress), available_now)
 
-    writer = (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", progress)
-    )
-    return _run(writer, available_now)
+
+def curated_stream(readings: DataFrame, table_path: str, progress: str, available_now: bool = True):
+    """Maintain the curated table at ``table_path`` from a stream of deliveries."""
+    combine = lambda batch: batch.groupBy(*READING_KEY).agg(*winner_columns(with_counts=True))
+    return _batches(readings, combine, table_path, progress, available_now)
 
 
 def read_curated(spark: SparkSession, table_path: str, series: DataFrame) -> DataFrame:
-    """The streamed curated table with each series' zone."""
-    t = store.read_table(spark, table_path)
+    """The streamed curated table with each series' zone: per key the winner of all batches."""
+    rows = store.read_batches(spark, table_path)
+    table = rows.groupBy(*READING_KEY).agg(*winner_columns(with_counts=False), F.sum("n_rows").alias("n_rows"))
     zones = series.select("series_id", "zone_code")
-    return t.join(zones, "series_id", "left").select(
+    return table.withColumn("load_mw", nan_to_null("load_mw")).join(zones, "series_id", "left").select(
         "series_id", "zone_code", "reading_ts", "load_mw", "ingested_at", "n_rows"
     )
 
@@ -130,60 +121,25 @@ def read_curated(spark: SparkSession, table_path: str, series: DataFrame) -> Dat
 # ---------------------------------------------------------------- forecast monitor
 
 
-def forecast_monitor_stream(
-    forecasts: DataFrame,
-    actuals_path: str,
-    latest_path: str,
-    daily_path: str,
-    progress: str,
-    available_now: bool = True,
-):
-    """Keep daily mean absolute error per (series, model, day) current while
-    forecasts stream in. ``actuals_path`` holds (series_id, reading_ts,
-    load_mw) of curated actuals, written beforehand."""
-    latest = forecasts.groupBy(*FORECAST_KEY).agg(
-        F.max_by("predicted_mw", order_key("issued_at", "forecast_id")).alias("predicted_mw")
-    )
+def _latest_issue(rows: DataFrame) -> DataFrame:
+    rank = order_key("issued_at", "forecast_id")
+    picked = [F.max_by(c, rank).alias(c) for c in ("predicted_mw", "forecast_id")]
+    return rows.groupBy(*FORECAST_KEY).agg(*picked, F.max("issued_at").alias("issued_at"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(
-            *FORECAST_KEY,
-            nan_to_null("predicted_mw").alias("predicted_mw"),
-            F.to_date("target_ts").alias("date"),
-            store.month_of("target_ts").alias(store.PARTITION),
-        )
-        store.replace_rows(spark, latest_path, rows, FORECAST_KEY, sort=FORECAST_KEY)
-        days = rows.select(*DAILY_KEY, store.PARTITION).distinct()
-        current = store.read_table(spark, latest_path).join(
-            days, [*DAILY_KEY, store.PARTITION], "left_semi"
-        )
-        actuals = spark.read.parquet(actuals_path)
-        pairs = current.join(
-            actuals.withColumnRenamed("reading_ts", "target_ts"), ["series_id", "target_ts"]
-        ).filter(F.col("load_mw").isNotNull() & F.col("predicted_mw").isNotNull())
-        stats = pairs.groupBy(*DAILY_KEY).agg(
-            F.count(F.lit(1)).alias("n_pairs"),
-            F.avg(F.abs(F.col("load_mw") - F.col("predicted_mw"))).alias("mae"),
-        )
-        daily = days.join(stats, DAILY_KEY, "left").select(
-            *DAILY_KEY,
-            F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"),
-            "mae",
-            F.date_format("date", "yyyy-MM").alias(store.PARTITION),
-        )
-        store.replace_rows(spark, daily_path, daily, DAILY_KEY, sort=DAILY_KEY)
 
-    writer = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", progress)
-    )
-    return _run(writer, available_now)
+def forecast_monitor_stream(forecasts: DataFrame, latest_path: str, progress: str, available_now: bool = True):
+    """Keep the latest issue of every forecast while forecasts stream in."""
+    return _batches(forecasts, _latest_issue, latest_path, progress, available_now)
+
 
+def read_daily_errors(spark: SparkSession, latest_path: str, actuals: DataFrame) -> DataFrame:
+    """Mean absolute error per series, model and day, over days with at least one scored forecast.
 
-def read_daily_errors(spark: SparkSession, daily_path: str) -> DataFrame:
-    """Days with at least one scored pair."""
-    return store.read_table(spark, daily_path).filter(F.col("n_pairs") > 0).select(
-        *DAILY_KEY, "n_pairs", "mae"
+    ``actuals`` holds (series_id, reading_ts, load_mw) of the curated series.
+    """
+    latest = _latest_issue(store.read_batches(spark, latest_path)).withColumn("predicted_mw", nan_to_null("predicted_mw"))
+    pairs = latest.join(actuals.withColumnRenamed("reading_ts", "target_ts"), ["series_id", "target_ts"])
+    pairs = pairs.filter(F.col("load_mw").isNotNull() & F.col("predicted_mw").isNotNull())
+    return pairs.groupBy("series_id", "model_tag", F.to_date("target_ts").alias("date")).agg(
+        F.count("*").alias("n_pairs"), F.avg(F.abs(F.col("load_mw") - F.col("predicted_mw"))).alias("mae")
     )
