@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.llm.ngrams import held_out
+from loadcast.llm.storage import text_groups
 
 SAMPLE_DOCS = 4000  # labelled documents that the filters are fitted on, at most
 CHUNK = 512
@@ -112,24 +115,28 @@ def trained(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS)
     return Network().fit(texts, sample["quality"].to_numpy().astype(np.float32))
 
 
-def score_column(network: Network, text: Column) -> Column:
-    """The probability that a text is good, from 0 to 1; null texts count as empty."""
+def scored(docs: DataFrame, network: Network) -> DataFrame:
+    """``doc_id`` and ``score``, the probability from 0 to 1 that the text is good; null texts count as empty."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(network.probabilities([(t or "").encode() for t in texts]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_groups(batches):
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.probabilities(texts))], ["doc_id", "score"])
 
-    return score(text)
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
 def good_documents(docs: DataFrame, network: Network, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text scores ``least`` or more, with all their columns."""
-    return docs.where(score_column(network, docs["text"]) >= least)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_groups(batches):
+            yield batch.filter(pa.array(network.probabilities(texts) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents by a network that learns from two thirds of the labels."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     network = trained(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    scores = docs.select("doc_id", score_column(network, docs["text"]).alias("score"))
-    return scores.select("doc_id", held_out(3).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored(docs, network).select("doc_id", held_out(3).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -12,8 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -127,25 +127,30 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     cuts = passages.where("is_copy").groupBy("doc_id").agg(F.collect_list("start_word").alias("starts"), F.collect_list("end_word").alias("ends"))
 
-    @F.pandas_udf("string")
-    def cut(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        def one(text, starts, ends):
-            if starts is None or text is None:
-                return text
-            data = text.encode()
-            places, at, out = [*word_bounds(data)[0].tolist(), len(data)], 0, []
-            for start, end in sorted(zip(starts, ends)):
-                out.append(data[at : places[start]])
-                at = places[end]
-            return b"".join([*out, data[at:]]).decode()
-
-        return pd.Series([one(*x) for x in zip(text, starts, ends)], dtype=object)
-
-    joined = docs.join(cuts, docs["doc_id"] == cuts["doc_id"], "left")
-    new = F.when(cuts["starts"].isNull(), docs["text"]).otherwise(cut(docs["text"], cuts["starts"], cuts["ends"]))
-    chosen = {"text": new} | ({"n_chars": F.when(cuts["starts"].isNull(), docs["n_chars"]).otherwise(F.length(new).cast(docs.schema["n_chars"].dataType))} if "n_chars" in docs.columns else {})
-    kept = joined.select(*[chosen.get(c, docs[c]).alias(c) for c in docs.columns], cuts["starts"].isNotNull().alias("__cut"))
-    return kept.where(~F.col("__cut") | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("__cut")
+    joined = docs.join(cuts, docs["doc_id"] == cuts["doc_id"], "left").select(*[docs[c] for c in docs.columns], "starts", "ends")
+
+    def cut(text: bytes, starts: list[int], ends: list[int]) -> str:
+        places, at, out = [*word_bounds(text)[0].tolist(), len(text)], 0, []
+        for start, end in sorted(zip(starts, ends)):
+            out.append(text[at : places[start]])
+            at = places[end]
+        return b"".join([*out, text[at:]]).decode()
+
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_groups(batches):
+            columns, (starts, ends) = batch.columns[:-2], (c.to_pylist() for c in batch.columns[-2:])
+            new = [cut(*x) if x[1] is not None else None for x in zip(texts, starts, ends)]
+            changed = pa.array([t is not None for t in new])
+            for name, values in (("text", new), ("n_chars", [t and len(t) for t in new])):
+                if name in names:
+                    at = names.index(name)
+                    columns[at] = pc.if_else(changed, pa.array(values, columns[at].type), columns[at])
+            left = pa.array([t is None or bool(t.strip()) for t in new])
+            yield pa.RecordBatch.from_arrays(columns, names).filter(left)
+
+    return joined.mapInArrow(run, docs.schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

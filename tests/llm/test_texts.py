@@ -96,7 +96,7 @@ def test_classifier_tells_shouting_from_prose_on_texts_it_has_not_seen(spark):
     docs = docs_of(spark, texts)
     labels = spark.createDataFrame([(i * 3, i % 2, None) for i in range(500)] + [(1500, None, 1)], "doc_id long, quality int, toxic int")
     network = quality.trained(docs, labels)
-    rows = docs.select("doc_id", quality.held_out(3).alias("held_out"), quality.score_column(network, docs["text"]).alias("score")).collect()
+    rows = quality.scored(docs, network).withColumn("held_out", quality.held_out(3)).collect()
     assert all(0 <= r.score <= 1 for r in rows) and len(rows) == len(texts)
     unseen = [r for r in rows if r.held_out and r.doc_id < 1500]
     assert np.mean([(r.score >= 0.5) == (r.doc_id // 3 % 2) for r in unseen]) > 0.97
