@@ -143,7 +143,7 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
             columns, (starts, ends) = batch.columns[:-2], (c.to_pylist() for c in batch.columns[-2:])
             new = [cut(*x) if x[1] is not None else None for x in zip(texts, starts, ends)]
             changed = pa.array([t is not None for t in new])
-            for name, values in (("text", new), ("n_chars", [t and len(t) for t in new])):
+            for name, values in (("text", new), ("n_chars", [None if t is None else len(t) for t in new])):
                 if name in names:
                     at = names.index(name)
                     columns[at] = pc.if_else(changed, pa.array(values, columns[at].type), columns[at])
