@@ -68,6 +68,13 @@ def plus_seconds(ts: str | Column, seconds: Column | int) -> Column:
     return t + F.make_dt_interval(secs=s.cast("decimal(18,6)"))
 
 
+def to_utc(ts: str, zone: str) -> Column:
+    """UTC time of a wall-clock time in the zone that column ``zone`` names: the
+    earlier one where the clock shows the time twice, NULL where it skips it."""
+    utc = F.convert_timezone(F.col(zone), F.lit("UTC"), F.col(ts))
+    return F.when(F.convert_timezone(F.lit("UTC"), F.col(zone), utc) == F.col(ts), utc)
+
+
 def minus_days(ts: str | Column, days: int) -> Column:
     """Wall-clock timestamp ``days`` earlier: same clock time, and for multiples
     of 7, the same weekday."""

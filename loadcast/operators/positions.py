@@ -103,6 +103,23 @@ def with_positions(
     return number_rows(df, keys, [F.col(ts)], time_bucket(ts, bucket_days), name, count_name)
 
 
+def with_previous(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``, a struct of ``columns`` from the row before in time order,
+    NULL for the first row of a series.
+
+    ``ts`` must be unique within a series. Rows look back inside (series, time
+    bucket); the first row of a bucket takes the last row of the bucket before
+    it from the small table of last rows.
+    """
+    keys = list(keys)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(ts)
+    local = df.withColumn("_bucket", time_bucket(ts)).withColumn(name, F.lag(F.struct(*columns)).over(inside))
+    last = local.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(*columns), ts).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket"))
+    joined = local.join(last.select(*keys, "_bucket", before.alias("_before")), [*keys, "_bucket"])
+    return joined.withColumn(name, F.coalesce(name, "_before")).drop("_bucket", "_before")
+
+
 def over_row_blocks(
     positioned: DataFrame,
     keys: Sequence[str],

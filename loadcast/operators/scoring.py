@@ -20,21 +20,13 @@ def latest_forecasts(forecasts: DataFrame, with_issue_count: bool = False) -> Da
     cols = ["forecast_id", *FORECAST_KEY, "issued_at", "predicted_mw"]
     src = forecasts.select(*cols)
     rank = order_key("issued_at", "forecast_id")
-    out = src.groupBy(*FORECAST_KEY).agg(
-        F.max_by("forecast_id", rank).alias("forecast_id"),
-        F.max("issued_at").alias("issued_at"),
-        F.max_by("predicted_mw", rank).alias("predicted_mw"),
-    )
-    out = out.withColumn("predicted_mw", nan_to_null("predicted_mw"))
-    if with_issue_count:
-        issues = (
-            src.select(*FORECAST_KEY, "forecast_id")
-            .distinct()
-            .groupBy(*FORECAST_KEY)
-            .agg(F.count(F.lit(1)).alias("n_issues"))
-        )
-        out = out.join(issues, list(FORECAST_KEY))
-    return out
+    latest = [F.max("issued_at").alias("issued_at"), F.max_by("predicted_mw", rank).alias("predicted_mw")]
+    count = []
+    if with_issue_count:  # one row per issue first, so that rows are issues
+        src = src.groupBy(*FORECAST_KEY, "forecast_id").agg(*latest)
+        count = [F.count(F.lit(1)).alias("n_issues")]
+    out = src.groupBy(*FORECAST_KEY).agg(F.max_by("forecast_id", rank).alias("forecast_id"), *latest, *count)
+    return out.withColumn("predicted_mw", nan_to_null("predicted_mw"))
 
 
 def forecast_pairs(latest: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -53,18 +45,19 @@ def error_metrics(
 ) -> DataFrame:
     """n_pairs, mse, rmse, mae and mape (percent) per group, in one aggregation.
 
-    MAPE skips zero actuals, which would divide by zero, and reports how many
+    Rows without an actual or a predicted value are no pairs; a group of only
+    such rows has 0 pairs and null errors. MAPE skips zero actuals, which would divide by zero, and reports how many
     it skipped as ``n_zero_actual``.
     """
     a, p = F.col(actual), F.col(predicted)
     err = a - p
     nonzero = a != 0
     out = pairs.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n_pairs"),
+        F.count(err).alias("n_pairs"),
         F.avg(err * err).alias("mse"),
         F.avg(F.abs(err)).alias("mae"),
         (F.avg(F.when(nonzero, F.abs(err / a))) * 100).alias("mape"),
-        F.count(F.when(~nonzero, F.lit(1))).alias("n_zero_actual"),
+        F.count(F.when(~nonzero, err)).alias("n_zero_actual"),
     )
     return out.withColumn("rmse", F.sqrt("mse"))
 

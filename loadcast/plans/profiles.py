@@ -1,4 +1,4 @@
-"""Profiling jobs: extent, gap runs, delivery quality, duplicate timestamps,
+"""Profiling jobs: extent, delivery quality, duplicate timestamps,
 histograms and box statistics."""
 
 from __future__ import annotations
@@ -36,29 +36,6 @@ GROUP BY c.series_id
 )
 
 
-def hourly_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of missing slots between consecutive curated timestamps."""
-    rows = common.with_resolution(common.curated_positioned(spark, data_dir), spark, data_dir)
-    return profile.gap_runs(rows, KEYS, "reading_ts", "step_s", positioned="position")
-
-
-HOURLY_GAP_REPORT_SQL = (
-    "WITH "
-    + common.CURATED_SQL
-    + """,
-steps AS (
-  SELECT c.series_id, c.reading_ts,
-         lag(c.reading_ts) OVER (PARTITION BY c.series_id ORDER BY c.reading_ts) AS prev,
-         CASE s.resolution WHEN 'hourly' THEN 3600 ELSE 86400 END AS step_s
-  FROM curated c JOIN load_series s USING (series_id))
-SELECT series_id, prev + to_seconds(step_s) AS gap_start, reading_ts - to_seconds(step_s) AS gap_end,
-       CAST(epoch(reading_ts - prev) / step_s - 1 AS BIGINT) AS missing_slots
-FROM steps
-WHERE prev IS NOT NULL AND epoch(reading_ts - prev) / step_s > 1
-"""
-)
-
-
 def _flag(c):
     return F.sum(F.when(c, 1).otherwise(0))
 

@@ -65,21 +65,10 @@ FROM latest l JOIN issues i USING (series_id, target_ts, model_tag)
 
 def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, RMSE, MAE and MAPE of the latest forecasts per series and model."""
-    latest = _latest(spark, data_dir)
-    pairs = scoring.forecast_pairs(latest, common.curated(spark, data_dir))
-    m = scoring.error_metrics(pairs, ["series_id", "model_tag"], "load_mw", "predicted_mw")
-    groups = latest.select("series_id", "model_tag").distinct()
-    out = groups.join(m, ["series_id", "model_tag"], "left")
-    return out.select(
-        "series_id",
-        "model_tag",
-        F.coalesce(F.col("n_pairs"), F.lit(0)).alias("n_pairs"),
-        "mse",
-        "rmse",
-        "mae",
-        "mape",
-        F.coalesce(F.col("n_zero_actual"), F.lit(0)).alias("n_zero_actual"),
-    )
+    latest = _latest(spark, data_dir).withColumnRenamed("target_ts", "reading_ts")
+    rows = latest.join(common.curated(spark, data_dir), ["series_id", "reading_ts"], "left")
+    out = scoring.error_metrics(rows, ["series_id", "model_tag"], "load_mw", "predicted_mw")
+    return out.select("series_id", "model_tag", "n_pairs", "mse", "rmse", "mae", "mape", "n_zero_actual")
 
 
 FORECAST_ERROR_METRICS_SQL = (

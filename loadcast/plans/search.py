@@ -7,8 +7,6 @@ condition (SQL three-valued logic drops it in ``filter``).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +48,8 @@ def filter_expression(df: DataFrame, expression: str) -> DataFrame:
 def people_condition_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row matching each of the four searches, tagged with its case id."""
     p = tables.people(spark, data_dir).select(*PEOPLE_COLUMNS)
-    parts = [
-        p.filter(condition(op, bound, prefix)).select(F.lit(case).cast("int").alias("case_id"), *PEOPLE_COLUMNS)
-        for case, op, bound, prefix in SEARCHES
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    cases = [F.when(condition(op, bound, prefix), F.lit(case)) for case, op, bound, prefix in SEARCHES]
+    return p.select(F.explode(F.array_compact(F.array(*cases))).alias("case_id"), *PEOPLE_COLUMNS)
 
 
 PEOPLE_CONDITION_SEARCH_SQL = " UNION ALL ".join(

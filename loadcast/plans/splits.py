@@ -109,16 +109,11 @@ FROM plans p LEFT JOIN agg a USING (plan_id)
 
 
 def train_test_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plan's train and test values on one time axis (full outer join)."""
-    rows = _plan_rows(spark, data_dir)
-    test = rows.filter(F.col("role") == "test").select(
-        "plan_id", "reading_ts", F.col("load_mw").alias("test_mw")
-    )
-    train = rows.filter(F.col("role") == "train").select(
-        "plan_id", "reading_ts", F.col("load_mw").alias("train_mw")
-    )
-    return test.join(train, ["plan_id", "reading_ts"], "full").select(
-        "plan_id", "reading_ts", "train_mw", "test_mw"
+    """Each plan's train and test values on one time axis. A time is on one side
+    only, so one projection lays them side by side without a join."""
+    side = lambda role: F.when(F.col("role") == role, F.col("load_mw"))
+    return _plan_rows(spark, data_dir).select(
+        "plan_id", "reading_ts", side("train").alias("train_mw"), side("test").alias("test_mw")
     )
 
 

@@ -16,6 +16,8 @@ LOAD_TABLES = (
     "people",
     "split_plans",
     "grid_zones",
+    "control_areas",
+    "area_load",
 )
 
 
