@@ -102,16 +102,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram_words: i
     )
 
     # Surroundings seen in an earlier document are copied whole; else only the extended part is.
-    seen = matched.drop("mixed").join(places.join(extended, "around", "left"), "around")
+    # Stored, so that the join can split surroundings that very many documents share.
+    origins = stored(places.join(extended, "around", "left"), "origins")
     later = F.col("doc_id") > F.col("first_doc")
     source = F.least("first_doc", F.coalesce("origin", "first_doc"))
-    whole = lambda test, low, high: F.struct(
-        F.when(test, F.col("low")).otherwise(F.col("place") + F.col(low)).alias("a"),
-        F.when(test, F.col("high")).otherwise(F.col("place") + F.col(high) + min_words).alias("b"),
+    span = lambda is_copy, src, whole, low, high: F.struct(
+        F.lit(is_copy).alias("is_copy"), src.alias("src"),
+        F.when(whole, F.col("low")).otherwise(F.col("place") + F.col(low)).alias("a"),
+        F.when(whole, F.col("high")).otherwise(F.col("place") + F.col(high) + min_words).alias("b"),
     )
-    copied = seen.select("doc_id", F.lit(True).alias("is_copy"), source.alias("src"), whole(later, "early_low", "early_high").alias("s"))
-    first = seen.where(~later).select("doc_id", F.lit(False).alias("is_copy"), "doc_id", whole(~F.col("mixed"), "own_low", "own_high"))
-    spans = copied.union(first).where("s.a is not null").select("doc_id", "is_copy", "src", "s.a", "s.b").distinct()
+    copied = span(True, source, later, "early_low", "early_high")
+    first = F.when(~later, span(False, F.col("doc_id"), ~F.col("mixed"), "own_low", "own_high"))
+    seen = matched.drop("mixed").join(origins, "around").select("doc_id", F.explode(F.array(copied, first)).alias("s"))
+    spans = seen.select("doc_id", "s.*").where("a is not null").distinct()
     order = Window.partitionBy("doc_id", "is_copy").orderBy("a", "b")
     opens = F.col("a") > F.coalesce(F.max("b").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     numbered = spans.withColumn("opens", opens.cast("int")).withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
