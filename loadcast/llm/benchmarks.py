@@ -151,22 +151,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     columns = {"doc_id": pa.int64(), "item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32()}
     schema = "doc_id long, item_id long, start long, end long, edits int"
 
-    def against(index):
+    def against(block):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = _Index(block.value)  # built here: broadcasts hold plain values only, so workers can read them without this package
             for batch, texts in text_groups(batches):
                 ids = batch.column(0).to_pylist()
                 best: dict[tuple[int, int, int], tuple[int, int]] = {}
-                for number, item, start, end, edits in _verified(index.value, [_plain(t) for t in texts]):
+                for number, item, start, end, edits in _verified(index, [_plain(t) for t in texts]):
                     key = (number, item, end)
                     best[key] = min(best.get(key, (edits, start)), (edits, start))
-                rows = [(ids[n], int(index.value.ids[i]), start, end, edits) for (n, i, end), (edits, start) in best.items()]
+                rows = [(ids[n], int(index.ids[i]), start, end, edits) for (n, i, end), (edits, start) in best.items()]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), columns.values())], list(columns))
 
         return docs.select("doc_id", "text").mapInArrow(run, schema)
 
     context = docs.sparkSession.sparkContext
-    found = [against(context.broadcast(_Index(block))) for block in _blocks(benchmark, block_bytes)]
+    found = [against(context.broadcast(block)) for block in _blocks(benchmark, block_bytes)]
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 

@@ -128,9 +128,10 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
     Documents of which nothing is left but white space go; untouched ones stay as they are,
     empty ones included. ``n_chars``, where present, follows the text.
     """
-    cuts = passages.where("is_copy").groupBy("doc_id").agg(F.collect_list("start_word").alias("starts"), F.collect_list("end_word").alias("ends"))
+    starts, ends = (f"{max(docs.columns, key=len)}_{k}" for k in ("starts", "ends"))  # longer than any column's name, so new
+    cuts = passages.where("is_copy").groupBy("doc_id").agg(F.collect_list("start_word").alias(starts), F.collect_list("end_word").alias(ends))
 
-    joined = docs.join(cuts, docs["doc_id"] == cuts["doc_id"], "left").select(*[docs[c] for c in docs.columns], "starts", "ends")
+    joined = docs.join(cuts, docs["doc_id"] == cuts["doc_id"], "left").select(*[docs[c] for c in docs.columns], starts, ends)
 
     def cut(text: bytes, starts: list[int], ends: list[int]) -> str:
         places, at, out = [*word_bounds(text)[0].tolist(), len(text)], 0, []

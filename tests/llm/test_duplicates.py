@@ -11,12 +11,12 @@ import pytest
 
 from loadcast.llm import benchmarks, repeats, simhash, vectors
 
-DOCS = "doc_id long, text string, lang string, n_chars long, bits long, node long"
+DOCS = "doc_id long, text string, lang string, n_chars long, bits long, node long, starts long"
 
 
 def make_docs(spark, texts):
     """Documents with extra columns whose names the operators use themselves."""
-    return spark.createDataFrame([(i, t, None, None if t is None else len(t), 7, None) for i, t in texts.items()], DOCS)
+    return spark.createDataFrame([(i, t, None, None if t is None else len(t), 7, None, 1) for i, t in texts.items()], DOCS)
 
 
 def word_texts(seed=3):
