@@ -22,7 +22,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
+    """Keep the first document of every group of near-duplicates.
+
+    Rows with the same ``doc_id`` are one document and stay or go together;
+    rows without one go.
+    """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
