@@ -12,6 +12,9 @@ Each module holds one operator and the job that applies it to the tables:
 * ``warc``           -- WARC archives with segmented and chunked records
 * ``token_files``    -- token ids in compressed binary files
 * ``url_lists``      -- dated URL lists applied at fetch time
+* ``negatives``      -- hard negatives by exact integer products
+* ``chats``          -- chat logs folded into conversations and rendered for training
+* ``lexical``        -- ranked lexical search by classes of documents
 
 Task functions are shipped to the executors by value, so executors need
 numpy, pyarrow and the tokenizer libraries, but not this package.

@@ -13,11 +13,13 @@ settings = {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "4", "s
 spark = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
 sys.path.insert(0, sys.argv[1])  # after the workers' own path is settled
 import corpus_pipeline
-from loadcast.llm import benchmarks, ngrams, pieces, quality, repeats, simhash, token_files, vectors, warc
+from loadcast.llm import benchmarks, lexical, negatives, ngrams, pieces, quality, repeats, simhash, token_files, vectors, warc
 jobs = [
-    benchmarks.document_leaks, ngrams.document_scores, pieces.document_pieces, quality.document_quality, repeats.document_repeats,
+    benchmarks.document_leaks, lexical.benchmark_neighbours, ngrams.document_scores, pieces.document_pieces, quality.document_quality, repeats.document_repeats,
     simhash.document_groups, token_files.document_tokens, vectors.embedding_groups, warc.archived_pages, corpus_pipeline.run,
 ]
+embeddings = spark.read.parquet(sys.argv[2] + "/embeddings.parquet")
+print("loadcast.llm.negatives", negatives.hard_negatives(embeddings, embeddings.vec_id % 50 == 0).count())
 for job in jobs:
     print(job.__module__, job(spark, sys.argv[2]).count())
 """
@@ -31,4 +33,4 @@ def test_jobs_run_where_the_workers_lack_the_package(tmp_path):
     )
     assert done.returncode == 0, done.stderr[-3000:]
     counts = [int(line.split()[-1]) for line in done.stdout.splitlines() if line.startswith(("loadcast", "corpus_pipeline"))]
-    assert len(counts) == 10 and all(counts)
+    assert len(counts) == 12 and all(counts)
