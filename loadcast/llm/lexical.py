@@ -117,7 +117,7 @@ def _winning_classes(classes: DataFrame, ids: list[int], items: np.ndarray, weig
     return classes.select("first_doc", "code", "m", "bag").mapInArrow(run, "item_id long, first_doc long, code long, score long")
 
 
-def _first(rows: DataFrame, key: str | list[str], order: list, most: int) -> DataFrame:
+def _first(rows: DataFrame, key: str, order: list, most: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(F.col("rank") <= most)
 
 
@@ -151,15 +151,13 @@ def best_documents(docs: DataFrame, items: DataFrame, most: int = 10, block_byte
 
         length = F.expr(f"25 + 75 * cast(n AS decimal(20, 0)) * {n} div {total}")
         members = bags.where("doc_id is not null and length(bag) > 0").select("doc_id", length.alias("m"), "bag")
-        classes = members.groupBy("m", "bag").agg(F.min("doc_id").alias("first_doc")).withColumn("code", F.xxhash64("m", "bag"))
-        classes = stored(classes, "classes")
-        best = _winning_classes(classes, ids, counts, weights, most)
+        # However many copies a class has, an item needs no more than its first ones; tasks leave out the rest before the shuffle.
+        order = Window.partitionBy("m", "bag").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
+        copies = members.select("*", F.row_number().over(order).alias("copy"), F.first("doc_id").over(order).alias("first_doc")).where(F.col("copy") <= most)
+        copies = copies.select("first_doc", F.xxhash64("m", "bag").alias("code"), "doc_id", "m", F.when(F.col("copy") == 1, F.col("bag")).alias("bag"))
+        copies = stored(copies, "classes")
+        best = _winning_classes(copies.where("bag is not null"), ids, counts, weights, most)
         best = stored(_first(best, "item_id", [F.col("score").desc(), "first_doc", "code"], most).drop("rank"), "winners")
-
-        # However many copies a class has, an item needs no more than its first ones.
-        winners = classes.join(best.select("first_doc", "code").distinct(), ["first_doc", "code"], "left_semi")
-        copies = members.join(winners, ["m", "bag"]).select("first_doc", "code", "doc_id")
-        copies = _first(copies, ["first_doc", "code"], ["doc_id"], most).drop("rank")
         ranked = _first(best.join(copies, ["first_doc", "code"]), "item_id", [F.col("score").desc(), "doc_id"], most)
         found.append(ranked.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], "item_id long, rank int, doc_id long, score long")
