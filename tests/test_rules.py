@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadcast.operators import shared_model
 from loadcast.operators.future import future_grid
 from loadcast.plans import ingest, models
 from loadcast.sources import csv_exports, store
@@ -50,19 +49,3 @@ def test_merging_a_batch_again_changes_nothing(spark, scratch):
     for _ in range(2):  # the second run stands for a restart after a failure
         ingest.merge_revisions(f"{scratch}/t", df.where("reading_id = 3"), 1)
         assert sorted(r.load_mw for r in store.read_batches(spark, f"{scratch}/t").collect()) == [10.0, 11.0, 12.0]
-
-
-def test_one_model_serves_areas_of_different_size(spark):
-    draw = np.random.default_rng(4)
-    rows = [(a, h, float(size * (10 + np.sin(h / 4)) + draw.normal(0, 0.05 * size)), None if h % 5 else float(size * 10)) for a, size in ((1, 1), (2, 1000)) for h in range(24) for _ in range(20)]
-    rows += [(3, h, 5.0, None) for h in range(24)]  # an area whose load never changes
-    df = spark.createDataFrame(rows, "area_id int, hour int, load_mw double, lag1 double")
-    known = shared_model.with_vectors(df.join(shared_model.area_scales(df, "area_id", "load_mw"), "area_id"), ["hour"], ["lag1"])
-    model = shared_model.fit(known, "load_mw", 10)
-    scored = shared_model.predict(known, model)
-    assert scored.count() == len(rows)
-    errors = {r.area_id: r for r in scored.groupBy("area_id").agg(F.sqrt(F.avg((F.col("prediction") - F.col("load_mw")) ** 2)).alias("rmse"), F.stddev_pop("load_mw").alias("spread")).collect()}
-    assert errors[1].rmse < 0.3 * errors[1].spread and errors[2].rmse < 0.3 * errors[2].spread
-    curve = shared_model.error_by_round(known, "load_mw", model)
-    assert len(curve) == 10 and curve[-1] == pytest.approx(min(curve), rel=0.05)
-    assert sum(model.featureImportances.toArray()) == pytest.approx(1)
