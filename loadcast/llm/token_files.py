@@ -60,7 +60,7 @@ class WordEncoder(dict):
         self.letters = _byte_letters()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in ",." and word[:-1].isalpha():
+        if word[-1] in ",." and word[:-1].lower().isalpha():  # a lower-cased dotted I ends in a mark, which would join the full stop
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):  # capital sigma has two lower cases
             plain = word.lower()
@@ -174,6 +174,26 @@ def read_token_files(files: DataFrame, dictionary: bytes) -> DataFrame:
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def document_ids(files: DataFrame, dictionary: bytes, doc_id: int) -> np.ndarray | None:
+    """One document's ids, or None where there is no such document.
+
+    The list of files tells which one can hold it, and that file's index where it
+    starts, so nothing else is decompressed. Of documents that share the id, the first in the file counts.
+    """
+    row = files.where(F.col("first_doc") <= doc_id).orderBy(F.col("first_doc").desc()).select("path").first()
+    if row is None:
+        return None
+    data = map_file(row.path)
+    at, n = np.frombuffer(data, "<i8", 2, len(data) - 16).tolist()
+    index = np.frombuffer(data[at : at + 32 * n], "<i8").reshape(n, 4)
+    place = int(np.searchsorted(index[:, 0], doc_id))
+    if place == n or index[place, 0] != doc_id:
+        return None
+    start, end = index[place, 1], index[place + 1, 1] if place + 1 < n else at
+    reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+    return np.frombuffer(reader.decompress(data[start:end]), f"<u{int.from_bytes(data[4:8], 'little')}")
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents' ids by the word tokenizer in the folder TOKENIZER_DIR, written to files and read back."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

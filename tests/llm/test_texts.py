@@ -8,6 +8,7 @@ import datetime
 import hashlib
 import math
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -56,6 +57,17 @@ def test_token_files_round_trip(spark):
         want = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert (row.start, row.n_tokens, np.frombuffer(row.ids, "<u4").tolist()) == (start, len(want), want)
         start += len(want)
+        assert token_files.document_ids(files, dictionary, row.doc_id).tolist() == want
+    assert token_files.document_ids(files, dictionary, -1) is token_files.document_ids(files, dictionary, 1) is None
+
+
+def test_word_ids_equal_the_library_on_random_strings():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, library, draw = token_files.WordEncoder(path), Tokenizer.from_file(path), random.Random(8)
+    for _ in range(20_000):
+        text = "".join(draw.choices("aBITİıßΣσé\u0307'.,!-5 \x1c日ǅŉ", k=draw.randint(1, 9)))
+        want = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), f"<u{encoder.width}").tolist() == want, ascii(text)
 
 
 def test_archives_give_back_every_page(spark):
