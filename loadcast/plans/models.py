@@ -22,20 +22,24 @@ def single_split_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     the squared deviation of a side is sum(y^2) - sum(y)^2 / n.
     """
     c = common.daily_only(common.clean(spark, data_dir), spark, data_dir)
+    # Deviations from the series' mean: squares of loads themselves would drown small differences between large loads.
+    c = c.join(c.groupBy("series_id").agg(F.avg("load_mw").alias("center")), "series_id").withColumn("load_mw", F.col("load_mw") - F.col("center"))
     c = with_calendar(c, "reading_ts", SPLIT_FEATURES)
     order = F.create_map(*[x for i, f in enumerate(SPLIT_FEATURES) for x in (F.lit(f), F.lit(i))])
     long = c.select(
         "series_id",
+        "center",
         "load_mw",
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in SPLIT_FEATURES])).alias("x"),
-    ).select("series_id", "load_mw", "x.feature", "x.value")
+    ).select("series_id", "center", "load_mw", "x.feature", "x.value")
     per_value = long.groupBy("series_id", "feature", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("load_mw").alias("s"), F.sum(F.col("load_mw") ** 2).alias("ss")
+        F.first("center").alias("center"), F.count(F.lit(1)).alias("n"), F.sum("load_mw").alias("s"), F.sum(F.col("load_mw") ** 2).alias("ss")
     )
     upto = Window.partitionBy("series_id", "feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("series_id", "feature")
     cand = per_value.select(
         "series_id",
+        "center",
         "feature",
         F.col("value").alias("t"),
         F.sum("n").over(upto).alias("nl"),
@@ -53,8 +57,8 @@ def single_split_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     cand = cand.withColumns({"sse": sse, "nr": nr, "sr": sr, "_order": order[F.col("feature")]})
     best = rank_within(cand, KEYS, [F.col("sse"), F.col("_order"), F.col("t")], 1)
     sides = F.array(
-        F.struct(F.lit("left").alias("side"), F.col("nl").alias("n"), (F.col("sl") / F.col("nl")).alias("prediction")),
-        F.struct(F.lit("right").alias("side"), F.col("nr").alias("n"), (F.col("sr") / F.col("nr")).alias("prediction")),
+        F.struct(F.lit("left").alias("side"), F.col("nl").alias("n"), (F.col("center") + F.col("sl") / F.col("nl")).alias("prediction")),
+        F.struct(F.lit("right").alias("side"), F.col("nr").alias("n"), (F.col("center") + F.col("sr") / F.col("nr")).alias("prediction")),
     )
     out = best.select("series_id", "feature", F.col("t").cast("double").alias("threshold"), F.explode(sides).alias("s"))
     return out.select("series_id", "s.side", "feature", "threshold", F.col("s.n").cast("long").alias("n"), "s.prediction")

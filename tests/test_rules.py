@@ -2,9 +2,7 @@
 
 import datetime
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from loadcast.operators.future import future_grid
 from loadcast.plans import ingest, models
@@ -49,3 +47,23 @@ def test_merging_a_batch_again_changes_nothing(spark, scratch):
     for _ in range(2):  # the second run stands for a restart after a failure
         ingest.merge_revisions(f"{scratch}/t", df.where("reading_id = 3"), 1)
         assert sorted(r.load_mw for r in store.read_batches(spark, f"{scratch}/t").collect()) == [10.0, 11.0, 12.0]
+
+
+def test_empty_text_and_null_come_back_from_csv(spark, scratch):
+    rows = [(1, "", 1.5), (2, None, None), (3, ' "x", \n', 0.0)]
+    df = spark.createDataFrame(rows, "id int, name string, load_mw double")
+    csv_exports.write_csv(df, f"{scratch}/csv")
+    assert sorted(tuple(r) for r in csv_exports.read_csv(spark, f"{scratch}/csv", df.schema).collect()) == rows
+
+
+def test_small_weekly_difference_of_a_large_load_decides_the_split(spark, scratch):
+    start = datetime.datetime(2017, 1, 1)
+    days = [start + datetime.timedelta(days=d) for d in range(700)]
+    rows = [(k, 1, "AAA", t, 30_000.0 + 0.8 * (t.weekday() >= 5), t) for k, t in enumerate(days)]
+    schema = "reading_id long, series_id long, zone_code string, reading_ts timestamp_ntz, load_mw double, ingested_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/load_readings.parquet")
+    series = "series_id long, series_code string, zone_code string, resolution string, floor_mw double"
+    spark.createDataFrame([(1, "A", "AAA", "daily", None)], series).write.parquet(f"{scratch}/load_series.parquet")
+    sides = {r.side: r for r in models.single_split_fit(spark, scratch).collect()}
+    assert {(r.feature, r.threshold) for r in sides.values()} == {("dayofweek", 4.0)}
+    assert (sides["left"].prediction, sides["right"].prediction) == (pytest.approx(30_000), pytest.approx(30_000.8))
