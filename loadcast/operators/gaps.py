@@ -7,24 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.functions.clock import epoch_seconds, plus_seconds
+from loadcast.functions.clock import epoch_micros, epoch_seconds, plus_seconds
 from loadcast.operators.positions import with_previous
 
 
 def _missing(ts: str, step_col: str):
-    """Slots strictly between the row before and this one."""
-    return (F.floor((epoch_seconds(ts) - epoch_seconds(f"_prev.{ts}")) / F.col(step_col)) - 1).cast("long")
+    """Slots after the row before, which lies on one, and before this row."""
+    return (F.ceil((epoch_seconds(ts) - epoch_seconds(f"_prev.{ts}")) / F.col(step_col)) - 1).cast("long")
 
 
 def gap_runs(df: DataFrame, keys: Sequence[str], ts: str, step_col: str) -> DataFrame:
-    """Maximal runs of missing slots between consecutive rows of each series:
-    (keys..., gap_start, gap_end, missing_slots)."""
-    rows = with_previous(df, keys, ts, [ts], "_prev").where("_prev is not null")
+    """Maximal runs of missing slots of each series: (keys..., gap_start, gap_end, missing_slots).
+
+    Slots are every step from the first row of a series to its last. A row between
+    slots fills none.
+    """
+    ends = df.groupBy(*keys).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    on_slot = (epoch_micros(ts) - epoch_micros("_first")) % (F.col(step_col) * 1000000) == 0
+    rows = df.join(ends, list(keys)).where(on_slot | (F.col(ts) == F.col("_last")))
+    rows = with_previous(rows, keys, ts, [ts], "_prev").where("_prev is not null")
     gaps = rows.withColumn("missing_slots", _missing(ts, step_col)).where("missing_slots > 0")
     return gaps.select(
         *keys,
         plus_seconds(f"_prev.{ts}", F.col(step_col)).alias("gap_start"),
-        plus_seconds(ts, -F.col(step_col)).alias("gap_end"),
+        plus_seconds(f"_prev.{ts}", F.col(step_col) * F.col("missing_slots")).alias("gap_end"),
         "missing_slots",
     )
 

@@ -8,19 +8,20 @@ so one very long series would serialise the job. Instead:
    offsets with a window over the small bucket table. ``position`` is the
    offset plus the local row number: the exact zero-based position of the row
    in its series, computed by tasks that each hold one bucket.
-2. ``over_row_blocks`` cuts positions into fixed blocks of rows, copies the
-   last ``lookback`` rows of every block into the next one as context, runs
-   the row-frame window per (series, block), and drops the copies. Results
-   equal a window over the whole series as long as no frame reaches further
-   back than ``lookback`` rows.
-
-Bucket and block sizes bound the rows per task by time span and row count,
-not by how many rows a series has in total.
+2. ``over_rows`` runs row-frame windows inside the same buckets. Each bucket
+   first takes in the last ``lookback`` rows before it, from however many
+   earlier buckets hold them, so results equal a window over the whole series.
+   These rows come from a small table of bucket ends: the rows themselves are
+   shuffled once.
+
+Buckets bound the rows per task by time span, not by how many rows a series has
+in total.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,6 @@ from loadcast.functions.clock import epoch_day
 
 # Days of wall-clock time per numbering bucket (at most 744 hourly rows).
 BUCKET_DAYS = 31
-# Rows per block of a row-frame window.
-BLOCK_ROWS = 8192
 
 
 def add_offsets(
@@ -120,37 +119,43 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence
     return joined.withColumn(name, F.coalesce(name, "_before")).drop("_bucket", "_before")
 
 
-def over_row_blocks(
-    positioned: DataFrame,
+def over_rows(
+    df: DataFrame,
     keys: Sequence[str],
-    position: str,
+    ts: str,
+    value: str,
     lookback: int,
     columns: Callable[[Window], dict[str, Column]],
-    block_rows: int = BLOCK_ROWS,
+    bucket_days: int = BUCKET_DAYS,
 ) -> DataFrame:
-    """Evaluate row-frame window columns per series without a whole-series task.
+    """Add row-frame window columns over ``value`` per series, without a whole-series task.
 
-    ``columns(w)`` receives the window (partitioned by series and block, ordered
-    by position) and returns the new columns. Frames may reach at most
-    ``lookback`` rows before the current row.
+    ``columns(w)`` receives the window (partitioned by series and bucket, ordered
+    by ``ts``) and returns the new columns. Frames may reach at most ``lookback``
+    rows before the current row and must not reach beyond it. ``ts`` must be
+    unique within a series.
     """
-    if lookback >= block_rows:
-        raise ValueError("lookback must be smaller than the block size")
     keys = list(keys)
-    block = F.floor(F.col(position) / F.lit(block_rows))
-    # Each row is emitted once for its own block and, when it is among the
-    # last ``lookback`` rows of its block, once more as context of the next
-    # block. A generator keeps this to one pass over the input.
-    in_tail = F.col(position) % F.lit(block_rows) >= F.lit(block_rows - lookback)
-    copies = F.when(F.lit(lookback > 0) & in_tail, F.array(F.lit(0), F.lit(1))).otherwise(
-        F.array(F.lit(0))
-    )
-    base = positioned.withColumn("_copy", F.explode(copies))
-    base = base.withColumn("_block", block + F.col("_copy")).withColumn(
-        "_context", F.col("_copy") == 1
-    ).drop("_copy")
-    w = Window.partitionBy(*keys, "_block").orderBy(position)
-    return base.withColumns(columns(w)).filter(~F.col("_context")).drop("_block", "_context")
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(ts)
+    local = df.withColumn("_bucket", time_bucket(ts, bucket_days))
+
+    # The last rows of each bucket; every bucket has a row, so ``lookback`` buckets hold enough.
+    last = local.withColumn("_later", F.lead(ts, max(lookback, 1)).over(inside)).where("_later is null")
+    tails = last.groupBy(*keys, "_bucket").agg(F.sort_array(F.collect_list(F.struct(ts, value))).alias("_tail"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(-max(lookback, 1), -1)
+    newest_first = F.reverse(F.flatten(F.collect_list("_tail").over(earlier)))
+    named = {k: f"_key{i}" for i, k in enumerate((*keys, "_bucket"))}
+    before = tails.select(*(F.col(k).alias(n) for k, n in named.items()), F.slice(newest_first, 1, lookback).alias("_before"))
+
+    # Only the first row of a bucket brings them along.
+    rows = local.withColumn("_opens", F.row_number().over(inside) == 1)
+    same = reduce(Column.__and__, (F.col(k) == F.col(n) for k, n in named.items()))
+    rows = rows.join(before, same & F.col("_opens"), "left")
+    own = F.array(F.struct(ts, value))
+    rows = rows.withColumn("_row", F.explode(F.when(F.col("_before").isNull(), own).otherwise(F.concat("_before", own))))
+    rows = rows.withColumns({"_context": F.col(f"_row.{ts}") != F.col(ts), ts: F.col(f"_row.{ts}"), value: F.col(f"_row.{value}")})
+    rows = rows.drop("_opens", "_before", "_row", *named.values())
+    return rows.withColumns(columns(inside)).where("not _context").drop("_bucket", "_context")
 
 
 def take_positions(

@@ -13,7 +13,7 @@ KEYS = ["series_id"]
 
 
 def hourly_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of missing slots between consecutive curated timestamps."""
+    """Runs of missing slots of each curated series, so that row offsets are known not to be time offsets."""
     rows = common.with_resolution(common.curated(spark, data_dir), spark, data_dir)
     return gaps.gap_runs(rows, KEYS, "reading_ts", "step_s")
 
@@ -22,15 +22,17 @@ HOURLY_GAP_REPORT_SQL = (
     "WITH "
     + common.CURATED_SQL
     + """,
-steps AS (
-  SELECT c.series_id, c.reading_ts,
-         lag(c.reading_ts) OVER (PARTITION BY c.series_id ORDER BY c.reading_ts) AS prev,
-         CASE s.resolution WHEN 'hourly' THEN 3600 ELSE 86400 END AS step_s
-  FROM curated c JOIN load_series s USING (series_id))
-SELECT series_id, prev + to_seconds(step_s) AS gap_start, reading_ts - to_seconds(step_s) AS gap_end,
-       CAST(epoch(reading_ts - prev) / step_s - 1 AS BIGINT) AS missing_slots
-FROM steps
-WHERE prev IS NOT NULL AND epoch(reading_ts - prev) / step_s > 1
+slots AS (
+  SELECT series_id, step_s, unnest(generate_series(lo, hi, to_seconds(step_s))) AS slot_ts
+  FROM (SELECT c.series_id, CASE s.resolution WHEN 'hourly' THEN 3600 ELSE 86400 END AS step_s,
+               min(c.reading_ts) AS lo, max(c.reading_ts) AS hi
+        FROM curated c JOIN load_series s USING (series_id) GROUP BY ALL) t),
+missing AS (
+  SELECT series_id, slot_ts,
+         slot_ts - to_seconds(step_s * row_number() OVER (PARTITION BY series_id ORDER BY slot_ts)) AS run
+  FROM slots ANTI JOIN curated ON curated.series_id = slots.series_id AND curated.reading_ts = slots.slot_ts)
+SELECT series_id, min(slot_ts) AS gap_start, max(slot_ts) AS gap_end, count(*) AS missing_slots
+FROM missing GROUP BY series_id, run
 """
 )
 

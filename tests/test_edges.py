@@ -6,12 +6,13 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.calendar import with_calendar
 from loadcast.functions.parsing import cutoff_time
 from loadcast.operators import curation, lags, profile, rolling, scoring, splits
-from loadcast.operators.positions import over_row_blocks, with_positions
+from loadcast.operators.positions import over_rows, with_positions
 
 T0 = dt.datetime(2018, 1, 1)
 
@@ -59,20 +60,29 @@ def test_lagged_rolling_excludes_current_row(spark):
     assert a[hours(4)]["mean_2"] == b[hours(4)]["mean_2"] == 30.0
 
 
-def test_blocked_windows_equal_whole_series_windows(spark):
-    rows = [(s, hours(h * (1 + s)), float((h * 37) % 11)) for s in range(3) for h in range(200)]
-    df = spark.createDataFrame(rows, "series_id long, ts timestamp_ntz, y double")
+def test_windows_in_buckets_equal_whole_series_windows(spark):
+    """Series 2 has a row every nine days, so its frames reach over many one-day buckets."""
+    steps = (1, 5, 216)
+    rows = [(s, hours(h * steps[s]), None if h % 17 == 5 else float((h * 37) % 11), h) for s in range(3) for h in range(200)]
+    df = spark.createDataFrame(rows, "series_id long, ts timestamp_ntz, y double, h long")
     pos = with_positions(df, ["series_id"], "ts", bucket_days=1)
-    small = over_row_blocks(pos, ["series_id"], "position", 5,
-                            lambda w: {"s": F.sum("y").over(w.rowsBetween(-5, 0))}, block_rows=7)
-    from pyspark.sql import Window
-    whole = df.withColumn("s", F.sum("y").over(Window.partitionBy("series_id").orderBy("ts").rowsBetween(-5, 0)))
-    whole = whole.withColumn("position", F.row_number().over(Window.partitionBy("series_id").orderBy("ts")) - 1)
-    got = sorted((r.series_id, r.position, r.s) for r in small.collect())
-    want = sorted((r.series_id, r.position, r.s) for r in whole.collect())
+    frames = lambda w: {"s": F.sum("y").over(w.rowsBetween(-5, 0)), "back": F.lag("y", 5).over(w), "n": F.count("*").over(w.rowsBetween(-5, -1))}
+    small = over_rows(pos, ["series_id"], "ts", "y", 5, frames, bucket_days=1)
+    whole = df.withColumns(frames(Window.partitionBy("series_id").orderBy("ts"))).withColumn("position", F.col("h"))
+    columns = ["series_id", "position", "h", "ts", "y", "s", "back", "n"]
+    got, want = (sorted(map(tuple, x.select(columns).collect()), key=lambda r: r[:2]) for x in (small, whole))
     assert got == want
 
 
+def test_row_windows_shuffle_the_rows_once(spark, scratch):
+    gappy(spark).write.parquet(f"{scratch}/rows")
+    out = rolling.rolling_stats(spark.read.parquet(f"{scratch}/rows"), ["series_id"], "ts", "y")
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    by_bucket = [line for line in plan.splitlines() if "- Exchange hashpartitioning(series_id" in line and "_bucket" in line and "Reused" not in line]
+    assert len(by_bucket) == 1 and "ReusedExchange" in plan
+
+
 def test_latest_delivery_wins_and_counts_repeats(spark):
     rows = [
         (1, 1, "A", T0, 1.0, dt.datetime(2018, 1, 2)),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.functions.clock import to_utc
-from loadcast.operators.gaps import fill_gaps
+from loadcast.operators.gaps import fill_gaps, gap_runs
 from loadcast.plans.intervals import quantile
 from loadcast.sources.csv_exports import read_export_lines
 
@@ -28,6 +28,14 @@ def test_gaps_are_filled_on_a_straight_line_across_time_buckets(spark):
     assert got[2, at("2018-01-01")] == (5.0, False, 0)
 
 
+def test_rows_between_slots_fill_none(spark):
+    times = {1: ["01:00", "02:30", "04:00"], 2: ["01:00", "02:00", "04:30"], 3: ["01:00", "01:30"], 4: ["05:00"]}
+    rows = [(s, at(f"2018-01-31 {t}")) for s, ts in times.items() for t in ts]
+    df = spark.createDataFrame(rows, "series_id long, ts timestamp_ntz").withColumn("step_s", F.lit(3600).cast("long"))
+    got = sorted(map(tuple, gap_runs(df, ["series_id"], "ts", "step_s").collect()))
+    assert got == [(1, at("2018-01-31 02:00"), at("2018-01-31 03:00"), 2), (2, at("2018-01-31 03:00"), at("2018-01-31 04:00"), 2)]
+
+
 def test_repeated_local_hour_is_the_earlier_one_and_skipped_hour_is_none(spark):
     rows = [(at("2018-11-04 01:00"), "America/New_York"), (at("2018-03-11 02:00"), "America/New_York"), (at("2018-03-11 02:00"), "America/Phoenix")]
     df = spark.createDataFrame(rows, "ts timestamp_ntz, zone string")
