@@ -24,11 +24,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every group of near-duplicates.
 
-    Rows with the same ``doc_id`` are one document and stay or go together;
-    rows without one go.
+    Rows with the same ``doc_id`` are one document and stay or go together, but
+    of rows equal in all columns one stays; rows without an id go.
     """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = docs.join(stored(groups.where("doc_id = component_id").select("doc_id"), "first-documents"), "doc_id", "left_semi")
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    return kept.join(repeated, "doc_id", "left_anti").union(kept.join(repeated, "doc_id", "left_semi").distinct())
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from functools import reduce
 
@@ -17,6 +18,7 @@ MIN_BYTES = 24
 BLOCK_BYTES = 1 << 20
 _SLOTS = 22
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+HITS = 1 << 18  # shared grams held at a time
 _PLAIN = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
@@ -43,6 +45,14 @@ def _grams(text: bytes) -> np.ndarray:
     return out
 
 
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts by key from several lists of them."""
+    if not parts:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+
+
 class _Index:
     """The grams of a block of benchmark items, with the places where they stand."""
 
@@ -60,12 +70,22 @@ class _Index:
         self.slots = np.zeros(1 << _SLOTS, bool)
         self.slots[(self.grams * _FACTOR) >> np.uint64(64 - _SLOTS)] = True
 
+    def _shared(self, at: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bands, numbered with their item, and how many of these grams of a text lie in each."""
+        count = self.count[known]
+        hit = np.repeat(self.first[known] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        item = self.item[hit]
+        band = (np.repeat(at, count) - self.place[hit]) // (self.edits[item] + 1)
+        keys = (item << 40) + band + (1 << 39)
+        return np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
+
     def regions(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Item and first diagonal of the bands that can hold the item within its edit budget.
 
         With e edits, an item of m bytes keeps at least m - q + 1 - q * e of its
         grams, on diagonals that spread over e at most. Bands are twice that
-        wide and overlap by half, so one of them holds all.
+        wide and overlap by half, so one of them holds all. Grams are counted a part
+        at a time, so a text and an item that repeat one word need little memory.
         """
         grams = _grams(text)
         at = np.flatnonzero(self.slots[(grams * _FACTOR) >> np.uint64(64 - _SLOTS)])
@@ -73,13 +93,10 @@ class _Index:
         known[known == len(self.grams)] = 0
         same = self.grams[known] == grams[at]
         at, known = at[same], known[same]
-        count = self.count[known]
-        hit = np.repeat(self.first[known] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        item = self.item[hit]
-        step = self.edits[item] + 1
-        band = (np.repeat(at, count) - self.place[hit]) // step
-        keys = (item << 40) + band + (1 << 39)
-        keys, shared = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
+        ends = np.cumsum(self.count[known])
+        cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, HITS), side="right")).tolist()
+        parts = [self._shared(at[a:b], known[a:b]) for a, b in itertools.pairwise([*cuts, len(at)])]
+        keys, shared = parts[0] if len(parts) == 1 else _added_up(parts)
         item = keys >> 40
         needed = self.sizes[item] - GRAM + 1 - GRAM * self.edits[item]
         keys, item = keys[shared >= np.maximum(needed, 1)], item[shared >= np.maximum(needed, 1)]
@@ -146,7 +163,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     benchmark is read in blocks of ``block_bytes``, each sent to the executors
     and held against all documents, so its size is bounded whatever its length.
     Items under 24 bytes are too short to tell a leak from chance and match
-    nothing, nor do null or empty texts.
+    nothing, nor do null or empty texts. Equal rows of ``docs`` each give their
+    matches; equal items count once. An empty table on either side gives none.
     """
     columns = {"doc_id": pa.int64(), "item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32()}
     schema = "doc_id long, item_id long, start long, end long, edits int"

@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
+"""Passages that repeat across documents, found from a sparse set of suffixes.
 
 Only suffixes that start at content-selected positions are kept: of every
 stretch of ``min_words`` words, the one whose leading gram has the smallest
@@ -9,6 +9,7 @@ extended left and right over the words around that position.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,30 @@ from loadcast.llm.storage import stored, text_groups
 
 MIN_WORDS = 50
 GRAM_WORDS = 8
+PART_BYTES = 1 << 20
+_SPACE = re.compile(rb"[\t-\r ]")
+
+
+def _words(text: bytes) -> np.ndarray:
+    """The hash of every word, a part of the text at a time, so that a long one needs little memory beside itself."""
+    hashes, at = [np.empty(0, np.uint64)], 0
+    while at < len(text):
+        space = _SPACE.search(text, at + PART_BYTES)
+        end = space.start() if space else len(text)
+        hashes.append(word_hashes(text[at:end]))
+        at = end
+    return np.concatenate(hashes)
+
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of every ``width`` neighbouring values stands, the first of equal ones."""
+    best, span = np.arange(len(values)), 1
+    while span < width:
+        step = min(span, width - span)
+        left, right = best[:-step], best[step:]
+        best = np.where(values[right] < values[left], right, left)
+        span += step
+    return best
 
 
 def _suffixes(text: bytes, min_words: int, gram_words: int) -> tuple[np.ndarray, ...] | None:
@@ -30,14 +55,14 @@ def _suffixes(text: bytes, min_words: int, gram_words: int) -> tuple[np.ndarray,
     The surroundings are all words that a stretch around the position can hold,
     with their hash, so equal surroundings need no word-by-word comparison.
     """
-    words = word_hashes(text)
+    words = _words(text)
     n = len(words)
     if n < min_words:
         return None
     at = np.arange(n - gram_words + 1)
     grams = span_hashes(words, at, at + gram_words)
     reach = min_words - gram_words
-    chosen = np.lib.stride_tricks.sliding_window_view(grams, reach + 1).argmin(axis=1) + np.arange(n - min_words + 1)
+    chosen = _least(grams, reach + 1)
     kept = np.unique(chosen)
     low, high = np.maximum(kept - reach, 0), np.minimum(kept + min_words, n)
     around = span_hashes(words, low, high) ^ mix((kept - low) * 2 * min_words + high - kept)
@@ -49,26 +74,29 @@ def _suffixes(text: bytes, min_words: int, gram_words: int) -> tuple[np.ndarray,
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
     """Every passage of ``min_words`` words or more that stands in two documents or more.
 
-    Returns ``doc_id``, ``start_word``, ``end_word``, ``is_copy`` and
+    Returns ``doc_id``, ``text_key``, ``start_word``, ``end_word``, ``is_copy`` and
     ``first_doc_id``. Words are runs without ASCII white space, compared
     exactly. A passage is a copy where a document with a smaller id has the same
     words; where it is the first, ``is_copy`` is false. Overlapping finds are
     merged. Texts that are null, empty or shorter give no rows, nor does a
-    passage that repeats inside one document only.
+    passage that repeats inside one document only. Rows with the same ``doc_id``
+    are one document; ``text_key``, a hash of the text, tells which of its texts
+    a passage is in, and equal rows give equal passages once. Rows without an id
+    give none.
     """
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_groups(batches):
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids = zip(*(batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 2)))
             found = [(i, x[2:]) for i, t in zip(ids, texts) if (x := _suffixes(t, min_words, gram_words))]
             if found:
                 place, gram, around, low, high = (np.concatenate(c) for c in zip(*(x for _, x in found)))
-                doc = np.repeat([i for i, _ in found], [len(x[0]) for _, x in found]).astype(np.int64)
-                columns = [doc, place.astype(np.int32), low.astype(np.int32), high.astype(np.int32), gram.view(np.int64), around.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "place", "low", "high", "gram", "around"])
+                doc, key = np.repeat(np.array([i for i, _ in found], np.int64), [len(x[0]) for _, x in found], axis=0).T
+                columns = [doc, key, place.astype(np.int32), low.astype(np.int32), high.astype(np.int32), gram.view(np.int64), around.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "text_key", "place", "low", "high", "gram", "around"])
 
-    known = docs.where("doc_id is not null").select("doc_id", "text")
-    kept = stored(known.mapInArrow(suffixes, "doc_id long, place int, low int, high int, gram long, around long"), "suffixes")
+    known = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    kept = stored(known.mapInArrow(suffixes, "doc_id long, text_key long, place int, low int, high int, gram long, around long"), "suffixes")
 
     # Suffixes with equal leading grams match; copies with equal surroundings collapse to one.
     shared = kept.groupBy("gram").agg(F.min("doc_id").alias("d"), F.max("doc_id").alias("e"), (F.min("around") != F.max("around")).alias("mixed"))
@@ -82,12 +110,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram_words: i
         for batch, texts in text_groups(batches):
             out = []
             for text, wanted in zip(texts, batch.column(1)):
-                words, chosen, kept, _, around, _, _ = _suffixes(text, min_words, gram_words)
+                found = _suffixes(text, min_words, gram_words)
+                if not found:  # a short text under the id of a longer one
+                    continue
+                words, chosen, kept, _, around, _, _ = found
                 own = np.isin(around.view(np.int64), wanted.values.to_numpy())
                 slot = np.searchsorted(kept, chosen)
                 start = np.flatnonzero(own[slot])
                 out.append((span_hashes(words, start, start + min_words).view(np.int64), around[slot[start]].view(np.int64), (start - chosen[start]).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["stretch", "around", "shift"])
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["stretch", "around", "shift"])
 
     wanted = places.where("mixed").groupBy("first_doc").agg(F.collect_set("around").alias("wanted"))
     texts = known.join(wanted, F.col("doc_id") == F.col("first_doc")).select("text", "wanted")
@@ -113,25 +145,27 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram_words: i
     )
     copied = span(True, source, later, "early_low", "early_high")
     first = F.when(~later, span(False, F.col("doc_id"), ~F.col("mixed"), "own_low", "own_high"))
-    seen = matched.drop("mixed").join(origins, "around").select("doc_id", F.explode(F.array(copied, first)).alias("s"))
-    spans = seen.select("doc_id", "s.*").where("a is not null").distinct()
-    order = Window.partitionBy("doc_id", "is_copy").orderBy("a", "b")
+    seen = matched.drop("mixed").join(origins, "around").select("doc_id", "text_key", F.explode(F.array(copied, first)).alias("s"))
+    spans = seen.select("doc_id", "text_key", "s.*").where("a is not null").distinct()
+    order = Window.partitionBy("doc_id", "text_key", "is_copy").orderBy("a", "b")
     opens = F.col("a") > F.coalesce(F.max("b").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     numbered = spans.withColumn("opens", opens.cast("int")).withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = numbered.groupBy("doc_id", "is_copy", "passage").agg(F.min("a").alias("start_word"), F.max("b").alias("end_word"), F.min("src").alias("first_doc_id"))
-    return merged.select("doc_id", "start_word", "end_word", "is_copy", "first_doc_id")
+    merged = numbered.groupBy("doc_id", "text_key", "is_copy", "passage").agg(F.min("a").alias("start_word"), F.max("b").alias("end_word"), F.min("src").alias("first_doc_id"))
+    return merged.select("doc_id", "text_key", "start_word", "end_word", "is_copy", "first_doc_id")
 
 
 def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with every copied passage cut out; its first occurrence stays.
 
     Documents of which nothing is left but white space go; untouched ones stay as they are,
-    empty ones included. ``n_chars``, where present, follows the text.
+    empty ones included. ``n_chars``, where present, follows the text. Where rows
+    share a ``doc_id``, each loses only what was found in its own text.
     """
     starts, ends = (f"{max(docs.columns, key=len)}_{k}" for k in ("starts", "ends"))  # longer than any column's name, so new
-    cuts = passages.where("is_copy").groupBy("doc_id").agg(F.collect_list("start_word").alias(starts), F.collect_list("end_word").alias(ends))
+    cuts = passages.where("is_copy").groupBy("doc_id", "text_key").agg(F.collect_list("start_word").alias(starts), F.collect_list("end_word").alias(ends))
 
-    joined = docs.join(cuts, docs["doc_id"] == cuts["doc_id"], "left").select(*[docs[c] for c in docs.columns], starts, ends)
+    same = (docs["doc_id"] == cuts["doc_id"]) & (F.xxhash64(docs["text"]) == cuts["text_key"])
+    joined = docs.join(cuts, same, "left").select(*[docs[c] for c in docs.columns], starts, ends)
 
     def cut(text: bytes, starts: list[int], ends: list[int]) -> str:
         places, at, out = [*word_bounds(text)[0].tolist(), len(text)], 0, []

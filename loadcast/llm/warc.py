@@ -66,18 +66,18 @@ def _record(kind: str, name: str, block: bytes, **more: object) -> str:
     return "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in named.items()) + "\r\n" + block.decode()
 
 
-def _page_records(page: int, url: str | None, html: str | None, refers_to: int | None, segment_bytes: int, chunk_bytes: int) -> Iterator[str]:
+def _page_records(name: str, url: str | None, html: str | None, refers_to: int | None, segment_bytes: int, chunk_bytes: int) -> Iterator[str]:
     payload = (html or "").encode()
     about = {"WARC_Target_URI": "".join(url.split()) if url else None, "Content_Type": "application/http;msgtype=response", "WARC_Payload_Digest": f"sha1:{_digest(payload)}"}
     if refers_to is not None:
-        yield _record("revisit", f"{page}", HTTP + b"\r\n", **about, WARC_Refers_To=f"<urn:page:{refers_to}>", WARC_Profile=SAME_PAYLOAD)
+        yield _record("revisit", name, HTTP + b"\r\n", **about, WARC_Refers_To=f"<urn:page:{refers_to}>", WARC_Profile=SAME_PAYLOAD)
         return
     block = HTTP + b"Transfer-Encoding: chunked\r\n\r\n" + _chunked(payload, chunk_bytes)
     parts = list(_cut(block, segment_bytes))
-    yield _record("response", f"{page}", parts[0], **about, WARC_Segment_Number=1 if len(parts) > 1 else None)
+    yield _record("response", name, parts[0], **about, WARC_Segment_Number=1 if len(parts) > 1 else None)
     for number, part in enumerate(parts[1:], 2):
         total = len(block) if number == len(parts) else None
-        yield _record("continuation", f"{page}:{number}", part, WARC_Segment_Origin_ID=f"<urn:page:{page}>", WARC_Segment_Number=number, WARC_Segment_Total_Length=total)
+        yield _record("continuation", f"{name}:{number}", part, WARC_Segment_Origin_ID=f"<urn:page:{name}>", WARC_Segment_Number=number, WARC_Segment_Total_Length=total)
 
 
 def write_archives(pages: DataFrame, folder: str, least: int = 0, segment_bytes: int = SEGMENT_BYTES, chunk_bytes: int = CHUNK_BYTES) -> None:
@@ -86,13 +86,17 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, segment_bytes:
     Of pages with equal payloads of ``least`` bytes or more, the one with the
     largest ``page_id`` is the response and the others revisit it. Blocks over
     ``segment_bytes`` go on in continuation records. Null html is an empty
-    payload. Rows without ``page_id`` can't be named and are left out.
+    payload. Rows without ``page_id`` can't be named and are left out. A record is
+    named after its page; where rows repeat a ``page_id``, each is written, with a
+    number of its own after the page's, and revisits name the page.
     """
     pages = pages.where("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    digests = stored(pages.where(F.octet_length("html") >= least).select("page_id", F.unhex(F.sha1("html")).alias("digest")), "digests")
+    digest = F.unhex(F.sha1("html"))
+    digests = stored(pages.where(F.octet_length("html") >= least).select("page_id", digest.alias("digest")), "digests")
     last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to").drop("least")
     # A table of its own has a known size: a small one is broadcast, and the pages stay where they are.
-    revisits = stored(digests.join(last, "digest").where("page_id < refers_to").select("page_id", "refers_to"), "revisits")
+    revisits = stored(digests.join(last, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
+    repeated = stored(pages.groupBy("page_id").count().where("count > 1").select("page_id", F.lit(True).alias("repeated")), "repeated-pages")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +104,9 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, segment_bytes:
                 rows = zip(*(c.to_pylist() for c in batch.slice(at, 200).columns))
                 yield pa.RecordBatch.from_arrays([pa.array([x for r in rows for x in _page_records(*r, segment_bytes, chunk_bytes)], pa.string())], ["value"])
 
-    joined = pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    joined = pages.withColumn("digest", digest).join(revisits, ["page_id", "digest"], "left").join(repeated, "page_id", "left")
+    name = F.concat_ws(".", "page_id", F.when(F.col("repeated"), F.monotonically_increasing_id()))
+    joined = joined.select(name.alias("name"), "url", "html", "refers_to")
     options = {"lineSep": "\r\n\r\n", "compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": RECORDS_PER_FILE}
     joined.mapInArrow(run, "value string").write.options(**options).text(folder)
 
@@ -197,8 +203,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to WARC archives and read back, with the full payload's size and digest."""
     folder = work_path(spark, "warc")
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
-    number = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)[.>]", 1).cast("long")
     records = stored(read_archives(spark, folder, payloads=False).withColumn("page_id", number("record_id")).withColumn("refers_to", number("refers_to")), "records")
-    full = records.where("record_type = 'response'").select(F.col("page_id").alias("of"), F.col("payload_bytes").alias("full_bytes"))
-    joined = records.join(full, F.col("refers_to") == F.col("of"), "left")
+    full = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("full_bytes")).distinct()
+    joined = records.join(full, ["refers_to", "payload_digest"], "left")
     return joined.select("page_id", F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")

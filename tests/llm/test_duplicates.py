@@ -8,7 +8,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loadcast.llm import benchmarks, repeats, simhash, vectors
 
 DOCS = "doc_id long, text string, lang string, n_chars long, bits long, node long, starts long"
@@ -89,6 +91,48 @@ def test_repeated_passages_equal_all_stretches(spark):
         assert (text or "").encode().split() == [w for k, w in enumerate(words[i]) if k not in cut]
 
 
+def test_passages_of_repeated_ids_are_those_of_each_text(spark):
+    texts = word_texts()
+    shared = " ".join(f"w{k}" for k in range(20))
+    rows = [(1, f"a b {shared} c"), (2, f"{shared} d e f"), (2, "short"), (2, f"g h i j {shared} k"), (3, f"x {shared}"), (3, f"x {shared}"), (None, shared)]
+    docs = spark.createDataFrame(rows + [(100 + i, t) for i, t in texts.items()], "doc_id long, text string")
+    found = repeats.repeated_passages(docs, min_words=12, gram_words=4)
+    early = sorted((r.doc_id, r.start_word, r.end_word, r.is_copy) for r in found.collect() if r.doc_id < 100)
+    assert early == [(1, 2, 22, False), (2, 0, 20, True), (2, 4, 24, True), (3, 1, 21, True)]
+    left = sorted((r.doc_id or 0, " ".join(r.text.split())) for r in repeats.without_copies(docs, found).where("doc_id < 100 or doc_id is null").collect())
+    assert left == [(0, shared), (1, f"a b {shared} c"), (2, "d e f"), (2, "g h i j k"), (2, "short"), (3, "x"), (3, "x")]
+
+
+def test_the_least_of_every_window_and_long_texts_in_parts(monkeypatch):
+    draw = np.random.default_rng(1)
+    for width in (1, 2, 5, 8, 43):
+        values = draw.integers(0, 20, 200).astype(np.uint64)
+        want = [k + int(np.argmin(values[k : k + width])) for k in range(200 - width + 1)]
+        assert repeats._least(values, width).tolist() == want
+    text = " one two\tthree  four\n".encode() * 50
+    whole = repeats.word_hashes(text).tolist()
+    for size in (1, 7, 64):
+        monkeypatch.setattr(repeats, "PART_BYTES", size)
+        assert repeats._words(text).tolist() == whole
+
+
+def test_one_of_equal_rows_stays_among_near_duplicates(spark):
+    texts = {i: " ".join(f"{w}{i}" for w in "abcdefghij") for i in range(4)}
+    docs = make_docs(spark, texts | {9: texts[1]})
+    both = docs.union(docs.where("doc_id = 2")).union(docs.where("doc_id = 3").withColumn("lang", F.lit("xx")))
+    left = corpus_pipeline.drop_near_duplicates(spark, both, "")
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 3, 3]
+
+
+def test_bands_are_the_same_however_many_grams_are_counted_at_a_time(monkeypatch):
+    items = [(1, b"again " * 50), (2, b"some other item of the benchmark, again again again again")]
+    index, text = benchmarks._Index(items), b"again " * 400 + items[1][1]
+    whole = [x.tolist() for x in index.regions(text)]
+    monkeypatch.setattr(benchmarks, "HITS", 1000)
+    assert [x.tolist() for x in index.regions(text)] == whole and len(whole[0]) > 10
+    assert [len(x) for x in index.regions(b"")] == [0, 0]
+
+
 def test_benchmark_matches_allow_few_edits(spark):
     draw = random.Random(5)
     line = lambda n: "".join(draw.choice("abcdefghijklmnop     ") for _ in range(n)).strip()

@@ -83,6 +83,18 @@ def test_archives_give_back_every_page(spark):
         assert rows[i].payload == payload if last == i else rows[i].refers_to == f"<urn:page:{last}>"
 
 
+def test_archives_keep_every_row_of_a_repeated_page(spark, scratch):
+    long, other = "<p>long</p>" * 9000, "<i>other</i>" * 8000
+    rows = [(1, long), (1, long), (1, other), (2, "x"), (2, "x"), (3, long), (3, long), (4, None)]
+    spark.createDataFrame([(i, None, t) for i, t in rows], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, scratch).collect())
+    size = len(long)
+    assert got == [
+        (1, len(other), "response", None), (1, size, "revisit", 3), (1, size, "revisit", 3),
+        (2, 1, "response", None), (2, 1, "response", None), (3, size, "response", None), (3, size, "response", None), (4, 0, "response", None),
+    ]
+
+
 def test_model_counts_are_exact_and_probabilities_sum_to_one(spark):
     texts = ["the cat sat", "The cat ran", "a dog sat the cat", "the the the", None, "", "dog ran a mile", "cat sat a cat sat"]
     model = ngrams.train(docs_of(spark, texts))
