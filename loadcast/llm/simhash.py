@@ -119,6 +119,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     linked; ``component_id`` is the smallest ``doc_id`` that links reach.
     Copies share a fingerprint and are compared once. Null and empty texts have
     fingerprint zero and are linked like any other. An empty table gives none.
+    Rows that share a ``doc_id`` give one row each, grouped by their own text.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first_doc"))

@@ -99,7 +99,8 @@ def near_duplicates(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     ``n_links`` counts the others linked directly, ``component_id`` is the smallest
     ``vec_id`` that links reach, and ``kept`` marks that one. Vectors that are null,
     empty, zero, or hold null or non-finite values link with nothing, nor do
-    vectors of different lengths. Equal vectors are compared once.
+    vectors of different lengths. Equal vectors are compared once. Rows that share a
+    ``vec_id`` give one row each, and count as others to each other.
     """
     number = vectors.schema["embedding"].dataType.elementType
     kind = np.float32 if isinstance(number, T.FloatType) else np.float64

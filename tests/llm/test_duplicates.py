@@ -166,6 +166,17 @@ def test_embedding_links_equal_all_pairs(spark, kind):
     assert all(got[300 + i].n_links == 0 and got[300 + i].kept for i in range(len(odd)))
 
 
+def test_rows_that_share_an_id_are_grouped_each_by_itself(spark):
+    same, other = "one two three four five", "quite another text about nothing at all"
+    docs = spark.createDataFrame([(2, same), (2, same), (2, other), (5, same), (7, other)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.fingerprint, r.component_id) for r in simhash.near_duplicates(docs).collect())
+    prints = {i: p for i, p, _ in found if i != 2}
+    assert found == sorted([(2, prints[5], 2)] * 2 + [(2, prints[7], 2), (5, prints[5], 2), (7, prints[7], 2)])
+    rows = spark.createDataFrame([(2, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [0.0, 1.0]), (5, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    found = sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in vectors.near_duplicates(rows).collect())
+    assert found == [(2, 0, 2, True), (2, 2, 2, True), (2, 2, 2, True), (5, 2, 2, False)]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = make_docs(spark, {0: "x"}).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
