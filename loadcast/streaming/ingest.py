@@ -31,14 +31,15 @@ FORECAST_KEY = ["series_id", "target_ts", "model_tag"]
 def table_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of one table (``<table>*.parquet``) in a folder,
-    with the schema of the files already there."""
-    glob = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Stream the Parquet files of one table in a folder, with the schema of the files already there.
+
+    Both files named ``<table>*.parquet`` and the files in folders of such names belong to the table.
+    """
+    files = f"{folder.rstrip('/')}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(files).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(files)
 
 
 def _run(writer, available_now: bool = True):

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from loadcast.plans import ingest
+from loadcast.plans import ingest, streams
 from loadcast.sources import csv_exports, tables
 from loadcast.streaming import ingest as streaming
 from tests.compare import frame_diff
@@ -64,6 +64,14 @@ def test_readings_stream_restart_counts_every_delivery_once(spark, data_root, sc
     assert frame_diff(got, want, ["series_id", "reading_ts"]) == []
 
 
+def test_export_lines_in_a_folder_of_files_are_streamed(spark, scratch):
+    # Export lines made up for the test.
+    lines = spark.range(6).selectExpr("id as line_id", "'a-1.csv' as file_name", "cast(id + 1 as int) as line_no", "concat('2018-01-01 0', id, ':00:00,', id) as line")
+    lines.repartition(3).write.parquet(f"{scratch}/in/csv_lines.parquet")
+    got = streams.stream_csv_ingest(spark, f"{scratch}/in").orderBy("line_no").collect()
+    assert [(r.line_no, r.load_mw) for r in got] == [(k + 1, k) for k in range(6)]
+
+
 def test_csv_written_folder_reads_back_identically(spark, scratch):
     rows = [("A", "2018-01-01 00:00:00", 1.25), ("B", "2018-01-01 01:00:00", None)]
     df = spark.createDataFrame(rows, "code string, ts string, v double").withColumn(
