@@ -72,6 +72,16 @@ def test_export_lines_in_a_folder_of_files_are_streamed(spark, scratch):
     assert [(r.line_no, r.load_mw) for r in got] == [(k + 1, k) for k in range(6)]
 
 
+def test_forecasts_in_a_folder_of_files_are_monitored(spark, scratch):
+    hour = "timestamp_ntz'2018-01-01 00:00:00' + make_dt_interval(0, id)"
+    readings = spark.range(6).selectExpr("id as reading_id", "1L as series_id", f"{hour} as reading_ts", "10D as load_mw", f"{hour} as ingested_at")
+    readings.write.parquet(f"{scratch}/in/load_readings.parquet")
+    issued = spark.range(6).selectExpr("id as forecast_id", "1L as series_id", f"{hour} as target_ts", "'m' as model_tag", "10D + id as predicted_mw", "timestamp_ntz'2017-12-31 00:00:00' as issued_at")
+    issued.repartition(3).write.parquet(f"{scratch}/in/forecast_submissions.parquet")
+    (day,) = streams.streaming_forecast_error_monitor(spark, f"{scratch}/in").collect()
+    assert (day.n_pairs, day.mae) == (6, 2.5)
+
+
 def test_csv_written_folder_reads_back_identically(spark, scratch):
     rows = [("A", "2018-01-01 00:00:00", 1.25), ("B", "2018-01-01 01:00:00", None)]
     df = spark.createDataFrame(rows, "code string, ts string, v double").withColumn(
