@@ -82,6 +82,20 @@ def test_forecasts_in_a_folder_of_files_are_monitored(spark, scratch):
     assert (day.n_pairs, day.mae) == (6, 2.5)
 
 
+def test_a_table_of_several_files_in_a_folder_is_streamed(spark, scratch):
+    row = "timestamp_ntz'2018-01-01 00:00:00' + make_dt_interval(0, id) as reading_ts"
+    readings = spark.range(6).selectExpr("id as reading_id", "1L as series_id", row, "id * 1.5D as load_mw", "timestamp_ntz'2018-02-01 00:00:00' as ingested_at")
+    readings.repartition(3).write.parquet(f"{scratch}/in/load_readings.parquet")
+    for late in (False, True):
+        if late:  # the next delivery is a single file beside the folder
+            readings.selectExpr("reading_id + 6 as reading_id", "series_id", "reading_ts", "load_mw + 1 as load_mw", "ingested_at").coalesce(1).write.parquet(f"{scratch}/late")
+            arrive(f"{scratch}/late", f"{scratch}/in", "load_readings", 1)
+        streaming.curated_stream(streaming.table_stream(spark, f"{scratch}/in", "load_readings", files_per_batch=1), f"{scratch}/out", f"{scratch}/progress")
+        series = spark.createDataFrame([(1, "A")], "series_id long, zone_code string")
+        got = streaming.read_curated(spark, f"{scratch}/out", series).orderBy("reading_ts").collect()
+        assert [(r.load_mw, r.n_rows) for r in got] == [(1.5 * k + late, 1 + late) for k in range(6)]
+
+
 def test_csv_written_folder_reads_back_identically(spark, scratch):
     rows = [("A", "2018-01-01 00:00:00", 1.25), ("B", "2018-01-01 01:00:00", None)]
     df = spark.createDataFrame(rows, "code string, ts string, v double").withColumn(
