@@ -110,10 +110,17 @@ GROUP BY s.series_id
 
 
 def duplicate_timestamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys delivered more than once, and whether the copies agree."""
+    """Keys delivered more than once, and whether the copies agree.
+
+    Distinct counts shuffle every row several times, so rows of keys that were
+    delivered once are left out before.
+    """
     r = tables.readings(spark, data_dir)
+    repeated = r.groupBy("series_id", "reading_ts").count().where("count > 1")
+    same = r["series_id"].eqNullSafe(repeated["series_id"]) & r["reading_ts"].eqNullSafe(repeated["reading_ts"])
+    r = r.join(repeated, same, "left_semi")
     v = nan_to_null("load_mw")
-    out = r.groupBy("series_id", "reading_ts").agg(
+    return r.groupBy("series_id", "reading_ts").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("reading_id").alias("n_ids"),
         F.count_distinct(v).alias("n_values"),
@@ -122,7 +129,6 @@ def duplicate_timestamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("ingested_at").alias("first_ingested"),
         F.max("ingested_at").alias("last_ingested"),
     )
-    return out.filter(F.col("n_rows") > 1)
 
 
 DUPLICATE_TIMESTAMP_REPORT_SQL = """

@@ -13,6 +13,7 @@ from loadcast.functions.calendar import with_calendar
 from loadcast.functions.parsing import cutoff_time
 from loadcast.operators import curation, lags, profile, rolling, scoring, splits
 from loadcast.operators.positions import over_rows, with_positions
+from loadcast.plans import profiles
 
 T0 = dt.datetime(2018, 1, 1)
 
@@ -222,3 +223,15 @@ def test_take_rows_by_a_set_of_positions(spark):
     wanted = spark.createDataFrame([(1, 0), (1, 5), (1, 5), (2, 12), (2, 99)], "series_id long, position long")
     got = sorted((r.series_id, r.position, r.y) for r in take_positions(pos, wanted, ["series_id"]).collect())
     assert got == [(1, 0, 0.0), (1, 5, 15.0), (2, 12, 36.0)]
+
+
+def test_only_keys_delivered_more_than_once_reach_the_distinct_counts(spark, scratch):
+    at = T0
+    rows = [(1, 1, at, 5.0, at), (2, 1, at, float("nan"), at), (2, 1, at, float("nan"), at), (3, 2, at, 1.0, at), (4, None, at, 2.0, at), (5, None, at, 3.0, at)]
+    columns = "reading_id long, series_id long, reading_ts timestamp_ntz, load_mw double, ingested_at timestamp_ntz"
+    spark.createDataFrame(rows, columns).write.parquet(f"{scratch}/load_readings.parquet")
+    report = profiles.duplicate_timestamp_report(spark, scratch)
+    found = {r.series_id: (r.n_rows, r.n_ids, r.n_values, r.min_mw, r.max_mw) for r in report.collect()}
+    assert found == {1: (3, 2, 1, 5.0, 5.0), None: (2, 2, 2, 2.0, 3.0)}
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("Join LeftSemi")  # parents come first
