@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadcast.llm import benchmarks, pieces, quality, repeats, simhash
 from loadcast.llm.storage import stored
@@ -28,7 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     of rows equal in all columns one stays; rows without an id go.
     """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    kept = docs.join(stored(groups.where("doc_id = component_id").select("doc_id"), "first-documents"), "doc_id", "left_semi")
+    # Fewer documents go than stay, so these ids can often be broadcast, and then no text is shuffled.
+    later = groups.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("is_first")).where("not is_first")
+    kept = docs.where("doc_id is not null").join(stored(later.select("doc_id"), "later-documents"), "doc_id", "left_anti")
     repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     return kept.join(repeated, "doc_id", "left_anti").union(kept.join(repeated, "doc_id", "left_semi").distinct())
 

@@ -122,7 +122,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram_words: i
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["stretch", "around", "shift"])
 
     wanted = places.where("mixed").groupBy("first_doc").agg(F.collect_set("around").alias("wanted"))
-    texts = known.join(wanted, F.col("doc_id") == F.col("first_doc")).select("text", "wanted")
+    holders = stored(wanted.select(F.col("first_doc").alias("holder")), "holders")  # ids alone, so that other texts are seldom shuffled
+    texts = known.join(holders, F.col("doc_id") == F.col("holder"), "left_semi").join(wanted, F.col("doc_id") == F.col("first_doc")).select("text", "wanted")
     stretches = texts.mapInArrow(extend, "stretch long, around long, shift int").distinct()
     stretches = stored(stretches.join(places.drop("mixed"), "around"), "stretches")
     spread = stretches.groupBy("stretch").agg(F.min("first_doc").alias("origin"), F.max("last_doc").alias("end_doc")).where("origin < end_doc")
@@ -164,8 +165,11 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
     starts, ends = (f"{max(docs.columns, key=len)}_{k}" for k in ("starts", "ends"))  # longer than any column's name, so new
     cuts = passages.where("is_copy").groupBy("doc_id", "text_key").agg(F.collect_list("start_word").alias(starts), F.collect_list("end_word").alias(ends))
 
-    same = (docs["doc_id"] == cuts["doc_id"]) & (F.xxhash64(docs["text"]) == cuts["text_key"])
-    joined = docs.join(cuts, same, "left").select(*[docs[c] for c in docs.columns], starts, ends)
+    # Only documents with copies meet their cuts; the others need no shuffle where the ids can be broadcast.
+    ids = stored(passages.where("is_copy").select(F.col("doc_id").alias(f"{starts}_id")).distinct(), "cut-documents")
+    touched, others = (docs.join(ids, docs["doc_id"] == ids[f"{starts}_id"], how) for how in ("left_semi", "left_anti"))
+    same = (touched["doc_id"] == cuts["doc_id"]) & (F.xxhash64(touched["text"]) == cuts["text_key"])
+    joined = touched.join(cuts, same, "left").select(*[touched[c] for c in docs.columns], starts, ends)
 
     def cut(text: bytes, starts: list[int], ends: list[int]) -> str:
         places, at, out = [*word_bounds(text)[0].tolist(), len(text)], 0, []
@@ -188,7 +192,7 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
             left = pa.array([t is None or bool(t.strip()) for t in new])
             yield pa.RecordBatch.from_arrays(columns, names).filter(left)
 
-    return joined.mapInArrow(run, docs.schema)
+    return joined.mapInArrow(run, docs.schema).union(others)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,26 @@ def test_one_of_equal_rows_stays_among_near_duplicates(spark):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 3, 3]
 
 
+def test_documents_that_stay_whole_are_not_shuffled(spark, scratch):
+    """The ids of all documents are too many to broadcast here, those of the few changed ones are not."""
+    draw = random.Random(5)
+    rows = [(i, " ".join(str(draw.random()) for _ in range(9))) for i in range(4000)]
+    spark.createDataFrame([*rows, (4000, rows[0][1])], "doc_id long, text string").write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.lit(0).alias("start_word"), F.lit(4).alias("end_word"), (F.col("doc_id") == 4000).alias("is_copy"))
+    found.write.parquet(f"{scratch}/passages")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        for left, n in ((corpus_pipeline.drop_near_duplicates(spark, docs, ""), 4000), (repeats.without_copies(docs, spark.read.parquet(f"{scratch}/passages")), 4001)):
+            plan = left._jdf.queryExecution().executedPlan().toString()
+            whole = [line for line in plan.splitlines() if "LeftSemi" in line or "LeftAnti" in line]
+            assert whole and all("BroadcastHashJoin" in line for line in whole)
+            assert left.count() == n
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_bands_are_the_same_however_many_grams_are_counted_at_a_time(monkeypatch):
     items = [(1, b"again " * 50), (2, b"some other item of the benchmark, again again again again")]
     index, text = benchmarks._Index(items), b"again " * 400 + items[1][1]
