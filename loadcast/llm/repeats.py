@@ -24,6 +24,7 @@ from loadcast.llm.storage import stored, text_groups
 MIN_WORDS = 50
 GRAM_WORDS = 8
 PART_BYTES = 1 << 20
+BITMAPS, BITMAP_BITS = 256, 1 << 15  # the length that Spark's bitmaps have
 _SPACE = re.compile(rb"[\t-\r ]")
 
 
@@ -71,6 +72,19 @@ def _suffixes(text: bytes, min_words: int, gram_words: int) -> tuple[np.ndarray,
     return words, chosen, kept, grams[kept], around, first, last + min_words
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without nearly all rows whose id is no ``first_doc`` of ``wanted``, so that a join need not shuffle their texts.
+
+    The ids are hashed into a bitmap of 1 MB, however many there are; more ids only let more other rows pass.
+    """
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(BITMAPS * BITMAP_BITS))
+    marks = wanted.groupBy(F.floor(slot("first_doc") / BITMAP_BITS).alias("bitmap_no")).agg(F.bitmap_construct_agg(slot("first_doc") % BITMAP_BITS).alias("bitmap"))
+    at = slot("doc_id") % BITMAP_BITS
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(marks), F.floor(slot("doc_id") / BITMAP_BITS) == F.col("bitmap_no"))
+    return found.where(F.get(F.array(*[byte.bitwiseAND(1 << k) > 0 for k in range(8)]), (at % 8).cast("int"))).select(docs.columns)
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
     """Every passage of ``min_words`` words or more that stands in two documents or more.
 
@@ -109,23 +123,27 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, gram_words: i
         """Stretches around the wanted places, with their first word counted from the place."""
         for batch, texts in text_groups(batches):
             out = []
-            for text, wanted in zip(texts, batch.column(1)):
+            for text, doc, wanted in zip(texts, batch.column(1).to_pylist(), batch.column(2)):
                 found = _suffixes(text, min_words, gram_words)
                 if not found:  # a short text under the id of a longer one
                     continue
                 words, chosen, kept, _, around, _, _ = found
-                own = np.isin(around.view(np.int64), wanted.values.to_numpy())
+                sought, last_docs = (c.to_numpy() for c in wanted.values.flatten())
+                _, at, of = np.intersect1d(around.view(np.int64), sought, return_indices=True)  # equal surroundings have equal stretches, so one of them will do
+                own, last = np.zeros(len(kept), bool), np.zeros(len(kept), np.int64)
+                own[at], last[at] = True, last_docs[of]
                 slot = np.searchsorted(kept, chosen)
                 start = np.flatnonzero(own[slot])
-                out.append((span_hashes(words, start, start + min_words).view(np.int64), around[slot[start]].view(np.int64), (start - chosen[start]).astype(np.int32)))
+                slot = slot[start]
+                shift = (start - kept[slot]).astype(np.int32)
+                out.append((span_hashes(words, start, start + min_words).view(np.int64), around[slot].view(np.int64), shift, np.full(len(start), doc), last[slot]))
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["stretch", "around", "shift"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["stretch", "around", "shift", "first_doc", "last_doc"])
 
-    wanted = places.where("mixed").groupBy("first_doc").agg(F.collect_set("around").alias("wanted"))
-    holders = stored(wanted.select(F.col("first_doc").alias("holder")), "holders")  # ids alone, so that other texts are seldom shuffled
-    texts = known.join(holders, F.col("doc_id") == F.col("holder"), "left_semi").join(wanted, F.col("doc_id") == F.col("first_doc")).select("text", "wanted")
-    stretches = texts.mapInArrow(extend, "stretch long, around long, shift int").distinct()
-    stretches = stored(stretches.join(places.drop("mixed"), "around"), "stretches")
+    # The texts take along what is known of their places, so the many stretches need no join to learn it.
+    wanted = places.where("mixed").groupBy("first_doc").agg(F.collect_list(F.struct("around", "last_doc")).alias("wanted"))
+    texts = _marked(known, places.where("mixed")).join(wanted, F.col("doc_id") == F.col("first_doc")).select("text", "first_doc", "wanted")
+    stretches = stored(texts.mapInArrow(extend, "stretch long, around long, shift int, first_doc long, last_doc long"), "stretches")
     spread = stretches.groupBy("stretch").agg(F.min("first_doc").alias("origin"), F.max("last_doc").alias("end_doc")).where("origin < end_doc")
     early = F.col("origin") < F.col("first_doc")
     extended = stretches.join(spread, "stretch").groupBy("around").agg(

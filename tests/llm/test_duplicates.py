@@ -103,6 +103,15 @@ def test_passages_of_repeated_ids_are_those_of_each_text(spark):
     assert left == [(0, shared), (1, f"a b {shared} c"), (2, "d e f"), (2, "g h i j k"), (2, "short"), (3, "x"), (3, "x")]
 
 
+def test_stretches_are_stored_without_a_shuffle_of_their_own(spark, monkeypatch):
+    plans, store = {}, repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda df, name: plans.update({name: df._jdf.queryExecution().optimizedPlan().toString()}) or store(df, name))
+    words = [f"w{k}" for k in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(["x", *words[3:]]))], "doc_id long, text string")
+    assert repeats.repeated_passages(docs, min_words=12, gram_words=4).count() == 2
+    assert plans["stretches"].startswith("MapInArrow")  # there are far more of them than texts, so nothing may follow that moves them
+
+
 def test_the_least_of_every_window_and_long_texts_in_parts(monkeypatch):
     draw = np.random.default_rng(1)
     for width in (1, 2, 5, 8, 43):
